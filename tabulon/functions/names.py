@@ -107,17 +107,17 @@ def merge_group_key(name: Column | str, default_group: Column | str | None = Non
     """
     tokens = F.array_remove(F.split(fold_accents(stem(name)), "[-_]"), "")
     n = F.size(tokens)
-    last = F.element_at(tokens, -1)
+    last = F.try_element_at(tokens, F.lit(-1))
     pda = (
         (n >= 4)
-        & (F.lower(F.element_at(tokens, 1)) == "pda")
+        & (F.lower(F.try_element_at(tokens, F.lit(1))) == "pda")
         & last.rlike(r"^[0-9]{6}$")
     )
     rule = (
         F.when(n == 0, F.lit(NO_GROUP))
         .when(
             pda,
-            F.upper(F.concat_ws("_", F.element_at(tokens, 2), F.element_at(tokens, 3), F.substring(last, 1, 4))),
+            F.upper(F.concat_ws("_", F.try_element_at(tokens, F.lit(2)), F.try_element_at(tokens, F.lit(3)), F.substring(last, 1, 4))),
         )
         .otherwise(F.upper(last))
     )

@@ -1,20 +1,19 @@
 """Name, path and URL rules as Spark Column expressions.
 
-Everything here is JVM-side except accent folding: Spark has no Unicode
-normalisation function, so `fold_accents` is an Arrow-batched pandas UDF over
-`unicodedata`.  File names are metadata (one row per file), so that UDF never
-sits on the data-row path.
+Everything here runs JVM-side.  Spark SQL has no Unicode normalisation
+function, so accent folding calls ICU4J's NFKD decomposition (bundled with
+Spark) through `java_method`, then removes combining marks with a character
+class derived from Python's `unicodedata` (general category Mn), so that both
+sides of the library agree on what a combining mark is.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 # Extensions the readers accept, lower-cased, with their dot.
 SUPPORTED_EXTENSIONS = [".csv", ".xlsx", ".xls", ".ods", ".zip"]
@@ -31,16 +30,43 @@ _URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)"
 _NOT_ALNUM_RUN = r"[^\p{L}\p{N}]+"
 
 
-def _fold(text: str | None) -> str | None:
+def fold_text(text: str | None) -> str | None:
+    """Python twin of `fold_accents`, for code that already runs inside a task."""
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text)
     return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
 
 
-@pandas_udf(T.StringType())
-def _fold_udf(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+@lru_cache(maxsize=1)
+def combining_mark_class() -> str:
+    """Java regex class of every code point of general category Mn (per Python's tables).
+
+    Java's `\\p{Mn}` covers most of them; the few marks added to Unicode after
+    the JVM's tables are listed explicitly, found by asking the JVM once.
+    """
+    from pyspark import SparkContext
+
+    marks = [cp for cp in range(0x110000) if unicodedata.category(chr(cp)) == "Mn"]
+    extra = marks
+    sc = SparkContext._active_spark_context
+    if sc is not None:
+        jchar = sc._jvm.java.lang.Character
+        non_spacing = 6  # java.lang.Character.NON_SPACING_MARK
+        extra = [cp for cp in marks if jchar.getType(cp) != non_spacing]
+    ranges, start, prev = [], None, None
+    for cp in extra:
+        if start is None:
+            start = prev = cp
+        elif cp == prev + 1:
+            prev = cp
+        else:
+            ranges.append((start, prev))
+            start = prev = cp
+    if start is not None:
+        ranges.append((start, prev))
+    body = "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+    return "[\\p{Mn}" + body + "]"
 
 
 def col_(c: Column | str) -> Column:
@@ -48,8 +74,10 @@ def col_(c: Column | str) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
-    """NFKD-decompose and drop combining marks (category Mn)."""
-    return _fold_udf(col_(c))
+    """NFKD-decompose and drop combining marks (category Mn); null stays null."""
+    v = col_(c)
+    nfkd = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), v, F.lit(True))
+    return F.when(v.isNotNull(), F.regexp_replace(nfkd, combining_mark_class(), ""))
 
 
 def strip_blanks(c: Column | str) -> Column:

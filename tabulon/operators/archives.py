@@ -18,7 +18,6 @@ An error never stops the sibling members.  Directory entries give no row.
 from __future__ import annotations
 
 import posixpath
-import unicodedata
 import zipfile
 from typing import Iterator
 
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions import names as N
-from tabulon.session import materialize
+from tabulon.session import materialize, persist
 from tabulon.sources import staging
 
 DEFAULT_MAX_DEPTH = 20
@@ -61,8 +60,7 @@ def _ext(name: str) -> str:
 
 
 def _is_dictionary(name: str) -> bool:
-    folded = "".join(c for c in unicodedata.normalize("NFKD", _stem(name)) if unicodedata.category(c) != "Mn")
-    return N.DICTIONARY_WORD in folded.lower()
+    return N.DICTIONARY_WORD in N.fold_text(_stem(name)).lower()
 
 
 def _unsafe(path: str) -> bool:
@@ -180,11 +178,7 @@ def expand_archives(
     level_archives = archives.select("source_url", "archive_path", "prefix", "depth", "default_group")
     opened_prev = None
     while True:
-        listed = materialize(
-            spark,
-            level_archives.repartition(parts).mapInPandas(_list_members(max_depth), _MEMBER_SCHEMA),
-            "zip-members",
-        )
+        listed, _ = persist(level_archives.repartition(parts).mapInPandas(_list_members(max_depth), _MEMBER_SCHEMA))
         status = listed.filter(F.col("member").isNull())
         if opened_prev is not None:
             # The previous level's ZIP members become opened or error once we tried to read them.
@@ -243,10 +237,8 @@ def expand_archives(
             ),
         )
         todo = members.filter(F.col("staged_path").isNotNull())
-        extracted = materialize(
-            spark,
-            todo.select("archive_path", "member", "staged_path").repartition(parts, "archive_path", "member").mapInPandas(_extract, _EXTRACT_SCHEMA),
-            "zip-extracted",
+        extracted, _ = persist(
+            todo.select("archive_path", "member", "staged_path").repartition(parts, "archive_path", "member").mapInPandas(_extract, _EXTRACT_SCHEMA)
         )
         done = members.join(extracted, ["archive_path", "member", "staged_path"], "left")
         ok = F.col("n_bytes").isNotNull()
@@ -270,10 +262,10 @@ def expand_archives(
             F.when(ok, F.col("n_bytes")).alias("n_bytes"),
             "prefix",
         )
-        final = materialize(spark, final, "zip-level")
-        nested = final.filter(F.col("outcome") == "to_open")
+        final, _ = persist(final)
+        nested, n_nested = persist(final.filter(F.col("outcome") == "to_open"))
         results.append(final.filter(F.col("outcome") != "to_open").drop("prefix"))
-        if nested.isEmpty():
+        if n_nested == 0:
             break
         opened_prev = nested.drop("prefix")
         level_archives = nested.select(

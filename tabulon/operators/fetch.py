@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions import names as N
-from tabulon.session import materialize
+from tabulon.session import materialize, persist
 from tabulon.sources import fetchlog, staging
 
 # Largest id list joined to the body table by broadcast.
@@ -45,13 +45,6 @@ def _write_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in _WRITE_SCHEMA.fields])
 
 
-def semi_join_checked(big: DataFrame, small: DataFrame, on: str, how: str = "inner", limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join `big` to a materialized `small`, broadcasting it only if its row count is under `limit`."""
-    if small.count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def fetch_files(
     spark: SparkSession,
     wanted: DataFrame,
@@ -70,9 +63,10 @@ def fetch_files(
     plan = wanted.join(served, "url", "left").withColumn(
         "staged_path", F.when(F.col("fetch_id").isNotNull(), staging.staged_path(staging_dir, F.col("url"), N.base_name(N.url_path("url"))))
     )
-    plan = materialize(spark, plan, "fetch-plan")
-    ids = plan.filter(F.col("fetch_id").isNotNull()).select("fetch_id", "staged_path").dropDuplicates(["fetch_id", "staged_path"])
-    bodies = semi_join_checked(remote_files.select("fetch_id", "body"), ids, "fetch_id")
+    plan, _ = persist(plan)
+    ids, n_ids = persist(plan.filter(F.col("fetch_id").isNotNull()).select("fetch_id", "staged_path").dropDuplicates(["fetch_id", "staged_path"]))
+    body_rows = remote_files.select("fetch_id", "body")
+    bodies = body_rows.join(F.broadcast(ids), "fetch_id") if n_ids <= BROADCAST_ROWS else body_rows.join(ids, "fetch_id")
     written = bodies.select("fetch_id", "staged_path", "body").mapInPandas(_write_bodies, _WRITE_SCHEMA)
     written = materialize(spark, written.dropDuplicates(["fetch_id", "staged_path"]), "fetch-written")
     out = plan.join(written, ["fetch_id", "staged_path"], "left")

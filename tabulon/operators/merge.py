@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import names as N
 from tabulon.operators import inference as I
 from tabulon.operators.sniff import sniff_files
-from tabulon.session import materialize
+from tabulon.session import materialize, persist
 from tabulon.sources import manifest as M
 from tabulon.sources import readers as R
 
@@ -44,11 +44,15 @@ def _format(name: Column) -> Column:
     return F.when(ext.isin(N.TABULAR_EXTENSIONS), F.substring(ext, 2, 10)).otherwise(F.lit(None))
 
 
-def prepare_files(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_files(manifest: DataFrame, skip_dictionaries: bool = True) -> tuple[DataFrame, DataFrame]:
     """(files, skipped): manifest entries with group, key, format and position; dictionary names skipped."""
     m = manifest.dropDuplicates(["staged_path"])
-    skipped = m.filter(N.is_dictionary_name("file_name"))
-    files = m.filter(~N.is_dictionary_name("file_name")).select(
+    if skip_dictionaries:
+        dic = N.is_dictionary_name("file_name")
+        skipped, m = m.filter(dic), m.filter(~dic)
+    else:
+        skipped = m.limit(0)
+    files = m.select(
         *M.COLUMNS,
         F.col("source_url").alias("staged_from"),
         N.merge_group_key("file_name", "default_group").alias("merge_group"),
@@ -118,6 +122,23 @@ class MergeResult:
             out = df if out is None else out.unionByName(df)
         return out
 
+    def columns_frame(self) -> DataFrame:
+        """merge_group, column_key, column_name, position, inferred_type of every group column."""
+        rows = [(g, k, n, i + 1, t) for g in self.groups for i, (k, n, t) in enumerate(self.group_columns[g])]
+        return self.spark.createDataFrame(
+            rows, "merge_group string, column_key string, column_name string, position int, inferred_type string"
+        )
+
+    def long_cells(self) -> DataFrame:
+        """merge_group, file_key, column_key, value: every text cell of every read file."""
+        cells = _long_cells(self.parts)
+        if cells is None:
+            return self.spark.createDataFrame([], "merge_group string, file_key string, column_key string, value string")
+        return cells
+
+    def read_files(self) -> DataFrame:
+        return self.files.filter(F.col("status") == "read")
+
     def unified(self, typed: bool = True) -> DataFrame:
         """Every group stacked by column name (ignoring case), types widened."""
         order: list[tuple[str, str]] = []
@@ -156,17 +177,26 @@ def _long_cells(parts: list[R.Part]) -> DataFrame | None:
     return out
 
 
-def merge_files(spark: SparkSession, manifest: DataFrame, multi_line: bool = True, require_rows: bool = True) -> MergeResult:
-    """Read and align every group of the manifest (see module doc)."""
-    files, skipped = prepare_files(manifest)
+def merge_files(
+    spark: SparkSession,
+    manifest: DataFrame,
+    multi_line: bool = True,
+    require_rows: bool = True,
+    skip_dictionaries: bool = True,
+) -> MergeResult:
+    """Read and align every group of the manifest (see module doc).
+
+    Raises NothingReadError when `require_rows` and no file could be read.
+    """
+    files, skipped = prepare_files(manifest, skip_dictionaries)
     files = M.with_presence(files)
     csvs = files.filter(F.col("present") & (F.col("format") == "csv"))
     sniffed = sniff_files(csvs)
     books = files.filter(F.col("present") & F.col("format").isin("xlsx", "xls", "ods"))
     cells = R.grouped_workbook_cells(R.workbook_cells(spark, books), books)
-    cells = materialize(spark, cells, "workbook-cells")
+    cells, _ = persist(cells)
     wb = R.with_header(cells)
-    sniffed = materialize(spark, sniffed, "sniffed")
+    sniffed, _ = persist(sniffed)
     status = (
         files.join(
             sniffed.select("staged_path", "encoding", "has_bom", "delimiter", F.col("header").alias("csv_header"), "file_size", "sniff_error"),

@@ -44,8 +44,11 @@ def _fields(line: str, delimiter: str) -> list[str]:
     return rows[0] if rows else [""]
 
 
-def sniff_bytes(sample: bytes, whole: bool) -> tuple[str, bool, str, list[str] | None]:
-    """(encoding, has_bom, delimiter, header) of a file head; `whole` if it is the entire file."""
+def sniff_bytes(sample: bytes, whole: bool, delimiter: str | None = None) -> tuple[str, bool, str, list[str] | None]:
+    """(encoding, has_bom, delimiter, header) of a file head; `whole` if it is the entire file.
+
+    A given `delimiter` skips delimiter detection (for files of a known dialect).
+    """
     has_bom = sample.startswith(BOM)
     if not sample:
         return UTF8, False, FALLBACK_DELIMITER, None
@@ -62,6 +65,8 @@ def sniff_bytes(sample: bytes, whole: bool) -> tuple[str, bool, str, list[str] |
         lines = lines[:-1] if len(lines) > 1 else lines
     lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
     first = lines[0] if lines else ""
+    if delimiter is not None:
+        return encoding, has_bom, delimiter, _fields(first, delimiter)
     best, best_score = None, -1
     for d in DELIMITERS:
         head = _fields(first, d)
@@ -74,7 +79,7 @@ def sniff_bytes(sample: bytes, whole: bool) -> tuple[str, bool, str, list[str] |
     return encoding, has_bom, delimiter, _fields(first, delimiter)
 
 
-def _sniff_batches(path_col: str, sample_bytes: int):
+def _sniff_batches(path_col: str, sample_bytes: int, delimiter: str | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             enc, bom, delim, head, size, err = [], [], [], [], [], []
@@ -84,7 +89,7 @@ def _sniff_batches(path_col: str, sample_bytes: int):
                     if n is None:
                         raise FileNotFoundError(p)
                     sample = staging.read_head(p, sample_bytes)
-                    e, b, d, h = sniff_bytes(sample, whole=len(sample) >= n)
+                    e, b, d, h = sniff_bytes(sample, whole=len(sample) >= n, delimiter=delimiter)
                     enc.append(e), bom.append(b), delim.append(d), head.append(h), size.append(n), err.append(None)
                 except Exception as exc:
                     enc.append(None), bom.append(None), delim.append(None), head.append(None), size.append(None)
@@ -97,7 +102,9 @@ def _sniff_batches(path_col: str, sample_bytes: int):
     return run
 
 
-def sniff_files(files: DataFrame, path_col: str = "staged_path", sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+def sniff_files(
+    files: DataFrame, path_col: str = "staged_path", sample_bytes: int = SAMPLE_BYTES, delimiter: str | None = None
+) -> DataFrame:
     """Add encoding, has_bom, delimiter, header, file_size and sniff_error to each file row."""
     schema = T.StructType(list(files.schema.fields) + SNIFF_FIELDS)
-    return files.mapInPandas(_sniff_batches(path_col, sample_bytes), schema)
+    return files.mapInPandas(_sniff_batches(path_col, sample_bytes, delimiter), schema)

@@ -2,14 +2,18 @@
 
 Many runs are processed together: every source row carries a `run_key`, and
 each stage is one DataFrame job over all runs at once, so a catalog of
-hundreds of sources costs the same number of Spark jobs as one source.
-The manifest of each run is written (partitioned by run) before any merge
-reads it, which also cuts the lineage to the side-effecting fetch and unpack
-tasks.
+hundreds of sources costs the same number of Spark jobs as one source.  The
+manifest of every run is written (one folder per run) before any merge reads
+it, which also cuts the lineage to the side-effecting fetch and unpack tasks.
+
+`Staged` bundles what discovery, fetch and unpack produced for a set of
+roots; `run_manifest` and `run_outcomes` turn it into the manifest rows and
+outcome rows of particular runs.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,103 +23,123 @@ from tabulon.functions import names as N
 from tabulon.operators import archives as AR
 from tabulon.operators.convert import convert_to_csv
 from tabulon.operators.fetch import fetch_files
-from tabulon.session import materialize
+from tabulon.session import materialize, persist, shared_dir
 from tabulon.sources import listings as L
 from tabulon.sources import manifest as M
 
 STAGES = ["discover", "fetch", "unpack", "read"]
 OUTCOME_COLUMNS = ["run_key", "source_url", "source_file", "stage", "status", "reason"]
+WORKBOOK_EXTENSIONS = [".xlsx", ".xls", ".ods"]
 
 
 @dataclass
-class Ingest:
-    """What one ingest over many runs produced.
-
-    sources:    run_key, url, kind
-    discovered: run_key, url, relative_path, origin (listed or direct), after name filters
-    fetched:    run_key, url, relative_path, status, reason, fetch_id, n_bytes, staged_path
-    members:    run_key + expand_archives columns
-    manifest:   run_key + manifest columns (as saved and read back)
-    outcomes:   run_key, source_url, source_file, stage, status, reason
-    manifest_dir: folder holding one `run_key=<key>/` manifest per run
+class Staged:
+    """Discovery and staging of a set of roots.
+
+    walked_files: root_url, url, relative_path
+    folders:      root_url, folder_url, level, has_page, last_status, n_fetches
+    fetched:      url, relative_path, status, reason, fetch_id, n_bytes, staged_path
+    members:      expand_archives rows at the full depth limit
+    converted:    url, staged_path, csv_path, n_rows, header, error (direct workbooks)
+    walks:        (http walk, ftp walk, scoped HTTP links)
     """
 
-    sources: DataFrame
-    discovered: DataFrame
+    walked_files: DataFrame
+    folders: DataFrame
     fetched: DataFrame
     members: DataFrame
-    manifest: DataFrame
-    outcomes: DataFrame
+    converted: DataFrame
     walks: tuple
-    manifest_dir: str
 
 
-def _walked_files(spark: SparkSession, listing_pages: DataFrame, sources: DataFrame):
-    http, ftp, scoped = L.walk_all(spark, listing_pages, sources)
-    files = L.discovered_files(http).unionByName(L.discovered_files(ftp))
-    folders = http.folders.unionByName(ftp.folders)
-    return files, folders, (http, ftp, scoped)
+def classify(sources: DataFrame) -> DataFrame:
+    """run_key, url (trimmed), kind."""
+    return sources.select("run_key", N.strip_blanks("url").alias("url")).withColumn("kind", N.source_kind("url"))
 
 
-def ingest(
-    spark: SparkSession,
-    sources: DataFrame,
-    listing_pages: DataFrame,
-    remote_files: DataFrame,
-    staging_dir: str,
-    max_depth: int = AR.DEFAULT_MAX_DEPTH,
-    apply_name_rule: bool = True,
-    convert_direct: bool = True,
-) -> Ingest:
-    """Ingest every source (run_key, url): discover, fetch, unpack, convert, save the manifest.
+def source_files(sources: DataFrame, walked_files: DataFrame, apply_name_rule: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(kept, skipped) files of sources (run_key, url, kind): run_key, url, relative_path, origin, name.
 
-    `apply_name_rule=False` fetches dictionary-named files too (used for
-    dictionary downloads); `convert_direct=False` stages direct workbooks as
-    they are.
+    Listed files come from the walk of the source's root; tabular and ZIP
+    URLs are taken as they are.  Repeated links give one row per run.
     """
-    src = sources.select("run_key", N.strip_blanks("url").alias("url")).withColumn("kind", N.source_kind("url"))
-    src = materialize(spark, src.dropDuplicates(["run_key", "url"]), "sources")
-    walk_src = src.select("url", "kind").distinct()
-    files, folders, walks = _walked_files(spark, listing_pages, walk_src)
     listed = (
-        src.alias("s")
-        .join(files.alias("f"), F.col("s.url") == F.col("f.root_url"))
+        sources.alias("s")
+        .join(walked_files.alias("f"), F.col("s.url") == F.col("f.root_url"))
         .select("s.run_key", F.col("f.url").alias("url"), "f.relative_path", F.lit(M.LISTED).alias("origin"))
     )
-    direct = src.filter(F.col("kind").isin("zip", "tabular")).select(
+    direct = sources.filter(F.col("kind").isin("zip", "tabular")).select(
         "run_key", "url", N.base_name(N.url_path("url")).alias("relative_path"), F.lit(M.DIRECT).alias("origin")
     )
-    candidates = listed.unionByName(direct).withColumn("name", N.base_name(N.url_path("url")))
-    if apply_name_rule:
-        skipped = candidates.filter(N.is_dictionary_name("name"))
-        discovered = candidates.filter(~N.is_dictionary_name("name"))
-    else:
-        skipped = candidates.limit(0)
-        discovered = candidates
-    discovered = materialize(spark, discovered.dropDuplicates(["run_key", "url"]), "discovered")
-    wanted = discovered.groupBy("url").agg(F.min("relative_path").alias("relative_path"))
-    fetched_urls = materialize(spark, fetch_files(spark, wanted, remote_files, staging_dir), "fetched")
-    fetched = discovered.join(fetched_urls.drop("relative_path"), "url")
-    # Archives: every staged ZIP (listed or direct) is expanded once, whatever runs share it.
-    archives = AR.outer_archives(fetched_urls)
-    members_url = AR.expand_archives(spark, archives, staging_dir, max_depth)
-    members_url = materialize(spark, members_url, "members")
-    zip_runs = fetched.filter(N.extension("name") == ".zip").select("run_key", F.col("url").alias("source_url"))
-    members = zip_runs.join(members_url, "source_url")
-    # Direct workbooks become CSV files; listed ones stay workbooks.
-    direct_books = fetched.filter(
-        (F.col("origin") == M.DIRECT) & (F.col("status") == "staged") & N.extension("name").isin(".xlsx", ".xls", ".ods")
-    )
-    if convert_direct:
-        conv = materialize(
-            spark, convert_to_csv(spark, direct_books.select("url", "staged_path").distinct(), staging_dir), "converted"
-        )
-        conv_rows = direct_books.select("run_key", "url", "name", "staged_path").join(conv, ["url", "staged_path"])
+    cand = listed.unionByName(direct).withColumn("name", N.base_name(N.url_path("url"))).dropDuplicates(["run_key", "url"])
+    if not apply_name_rule:
+        return cand, cand.limit(0)
+    dic = N.is_dictionary_name("name")
+    return cand.filter(~dic), cand.filter(dic)
+
+
+def stage_roots(
+    spark: SparkSession,
+    roots: DataFrame,
+    listing_pages: DataFrame,
+    remote_files: DataFrame,
+    staging_dir: str,
+    extra_urls: DataFrame | None = None,
+    max_depth: int = AR.DEFAULT_MAX_DEPTH,
+) -> Staged:
+    """Walk every root (url, kind), stage every file found (plus `extra_urls`: url) and unpack archives."""
+    roots = roots.select("url", "kind").distinct()
+    walks = L.walk_all(spark, listing_pages, roots)
+    http, ftp, _ = walks
+    walked = materialize(spark, L.discovered_files(http).unionByName(L.discovered_files(ftp)), "walked")
+    folders = materialize(spark, http.folders.unionByName(ftp.folders), "folders")
+    kept, _ = source_files(roots.withColumn("run_key", F.lit("all")), walked, apply_name_rule=False)
+    wanted = kept.select("url", "relative_path")
+    if extra_urls is not None:
+        wanted = wanted.unionByName(extra_urls.select("url", N.base_name(N.url_path("url")).alias("relative_path")))
+    wanted = wanted.groupBy("url").agg(F.min("relative_path").alias("relative_path"))
+    fetched = materialize(spark, fetch_files(spark, wanted, remote_files, staging_dir), "fetched")
+    members = materialize(spark, AR.expand_archives(spark, AR.outer_archives(fetched), staging_dir, max_depth), "members")
+    direct = roots.filter(F.col("kind") == "tabular").select("url")
+    books = fetched.join(direct, "url").filter(
+        (F.col("status") == "staged") & N.extension(N.base_name(N.url_path("url"))).isin(WORKBOOK_EXTENSIONS)
+    )
+    converted = materialize(spark, convert_to_csv(spark, books.select("url", "staged_path"), staging_dir), "converted")
+    return Staged(walked, folders, fetched, members, converted, walks)
+
+
+def members_within(members: DataFrame, max_depth: int) -> DataFrame:
+    """The expansion a depth limit of `max_depth` gives, derived from one at the full limit.
+
+    Members deeper than the limit disappear and ZIP members at the limit
+    become errors, exactly as expanding with that limit would report them.
+    """
+    if max_depth >= AR.DEFAULT_MAX_DEPTH:
+        return members
+    too_deep = (F.col("outcome") == "opened") & (F.col("depth") >= max_depth)
+    cols = []
+    for c in members.columns:
+        if c == "outcome":
+            cols.append(F.when(too_deep, F.lit("error")).otherwise(F.col(c)).alias(c))
+        elif c == "reason":
+            cols.append(F.when(too_deep, F.lit(f"nesting deeper than {max_depth}")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return members.filter(F.col("depth") <= max_depth).select(*cols)
+
+
+def _fetched_of(staged: Staged, kept: DataFrame) -> DataFrame:
+    return kept.join(staged.fetched.drop("relative_path"), "url")
+
+
+def run_manifest(staged: Staged, sources: DataFrame, max_depth: int = AR.DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Manifest rows (run_key + manifest columns) of sources (run_key, url, kind)."""
+    kept, _ = source_files(sources, staged.walked_files)
+    fetched = _fetched_of(staged, kept)
+    is_book = N.extension("name").isin(WORKBOOK_EXTENSIONS)
+    direct_book = (F.col("origin") == M.DIRECT) & is_book
     tabular = fetched.filter((F.col("status") == "staged") & N.extension("name").isin(N.TABULAR_EXTENSIONS))
-    plain = tabular
-    if convert_direct:
-        plain = tabular.join(direct_books.select("run_key", "url"), ["run_key", "url"], "left_anti")
-    man_plain = plain.select(
+    plain = tabular.filter(~direct_book).select(
         "run_key",
         "staged_path",
         "relative_path",
@@ -123,99 +147,153 @@ def ingest(
         F.col("url").alias("source_url"),
         F.col("name").alias("source_file"),
         F.lit(None).cast("string").alias("default_group"),
-        "origin",
-    ).withColumnRenamed("origin", "origin_kind")
-    man_members = members.filter(F.col("outcome") == "staged").select(
-        "run_key", "staged_path", "relative_path", "file_name", "source_url", "source_file", "default_group", F.lit(M.ARCHIVE_MEMBER).alias("origin_kind")
-    )
-    parts = [man_plain, man_members]
-    if convert_direct:
-        parts.append(
-            conv_rows.filter(F.col("error").isNull()).select(
-                "run_key",
-                F.col("csv_path").alias("staged_path"),
-                F.concat(N.stem("name"), F.lit(".csv")).alias("relative_path"),
-                F.concat(N.stem("name"), F.lit(".csv")).alias("file_name"),
-                F.col("url").alias("source_url"),
-                F.col("name").alias("source_file"),
-                F.lit(None).cast("string").alias("default_group"),
-                F.lit(M.CONVERTED).alias("origin_kind"),
-            )
+        F.col("origin").alias("origin_kind"),
+    )
+    csv_name = F.concat(N.stem("name"), F.lit(".csv"))
+    conv = (
+        tabular.filter(direct_book)
+        .join(staged.converted.filter(F.col("error").isNull()).select("url", "csv_path"), "url")
+        .select(
+            "run_key",
+            F.col("csv_path").alias("staged_path"),
+            csv_name.alias("relative_path"),
+            csv_name.alias("file_name"),
+            F.col("url").alias("source_url"),
+            F.col("name").alias("source_file"),
+            F.lit(None).cast("string").alias("default_group"),
+            F.lit(M.CONVERTED).alias("origin_kind"),
+        )
+    )
+    zips = fetched.filter((F.col("status") == "staged") & (N.extension("name") == ".zip")).select(
+        "run_key", F.col("url").alias("source_url")
+    )
+    mem = zips.join(members_within(staged.members, max_depth).filter(F.col("outcome") == "staged"), "source_url").select(
+        "run_key",
+        "staged_path",
+        "relative_path",
+        "file_name",
+        "source_url",
+        "source_file",
+        "default_group",
+        F.lit(M.ARCHIVE_MEMBER).alias("origin_kind"),
+    )
+    return plain.unionByName(conv).unionByName(mem)
+
+
+def _outcome(df: DataFrame, url, file, stage: str, status, reason) -> DataFrame:
+    return df.select(
+        "run_key",
+        url.alias("source_url"),
+        file.alias("source_file"),
+        F.lit(stage).alias("stage"),
+        status.alias("status"),
+        reason.alias("reason"),
+    )
+
+
+def run_outcomes(staged: Staged, sources: DataFrame, max_depth: int = AR.DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Discovery, fetch, unpack and conversion outcomes of sources (run_key, url, kind)."""
+    kept, skipped = source_files(sources, staged.walked_files)
+    fetched = _fetched_of(staged, kept)
+    folders = (
+        sources.alias("s")
+        .join(staged.folders.alias("f"), F.col("s.url") == F.col("f.root_url"))
+        .filter(~F.col("f.has_page"))
+        .select("s.run_key", "f.folder_url", "f.n_fetches", "f.last_status")
+    )
+    page_reason = F.when(F.col("n_fetches") == 0, F.lit("missing_page")).otherwise(
+        F.concat(F.lit("http_"), F.col("last_status").cast("string"))
+    )
+    outs = [
+        _outcome(folders, F.col("folder_url"), F.col("folder_url"), "discover", F.lit("error"), page_reason),
+        _outcome(
+            sources.filter(F.col("kind") == "rejected"), F.col("url"), N.base_name(N.url_path("url")), "discover",
+            F.lit("error"), F.lit("rejected scheme"),
+        ),
+        _outcome(skipped, F.col("url"), F.col("name"), "discover", F.lit("ignored"), F.lit("dictionary")),
+        _outcome(fetched.filter(F.col("status") == "error"), F.col("url"), F.col("name"), "fetch", F.lit("error"), F.col("reason")),
+    ]
+    zips = fetched.filter((F.col("status") == "staged") & (N.extension("name") == ".zip")).select(
+        "run_key", F.col("url").alias("source_url"), F.col("name").alias("zip_name")
+    )
+    mem = zips.join(members_within(staged.members, max_depth), "source_url")
+    outs.append(
+        _outcome(
+            mem.filter(F.col("member_path").isNotNull() & F.col("outcome").isin("ignored", "error", "opened")),
+            F.col("source_url"), F.col("source_file"), "unpack",
+            F.when(F.col("outcome") == "opened", F.lit("read")).otherwise(F.col("outcome")), F.col("reason"),
+        )
+    )
+    bad = mem.filter(F.col("member_path").isNull()).select("run_key", "source_url").distinct().withColumn("bad", F.lit(True))
+    containers = zips.join(bad, ["run_key", "source_url"], "left")
+    outs.append(
+        _outcome(
+            containers, F.col("source_url"), F.col("zip_name"), "unpack",
+            F.when(F.col("bad"), F.lit("error")).otherwise(F.lit("read")), F.when(F.col("bad"), F.lit("unreadable archive")),
         )
-    manifest = parts[0]
-    for p in parts[1:]:
-        manifest = manifest.unionByName(p)
-    from tabulon.session import shared_dir
-    import uuid
-
-    manifest_dir = shared_dir(spark, "manifests", uuid.uuid4().hex)
-    manifest.select("run_key", *M.COLUMNS).coalesce(1).write.partitionBy("run_key").option("header", True).option(
+    )
+    books = fetched.filter(
+        (F.col("origin") == M.DIRECT) & (F.col("status") == "staged") & N.extension("name").isin(WORKBOOK_EXTENSIONS)
+    )
+    conv_err = books.join(staged.converted.filter(F.col("error").isNotNull()).select("url", "error"), "url")
+    outs.append(_outcome(conv_err, F.col("url"), F.col("name"), "read", F.lit("error"), F.col("error")))
+    out = outs[0]
+    for o in outs[1:]:
+        out = out.unionByName(o)
+    return out
+
+
+def save_run_manifests(spark: SparkSession, manifest: DataFrame, folder: str | None = None) -> tuple[str, DataFrame]:
+    """Write one manifest per run under `folder/run_key=<key>/`; returns the folder and the rows read back."""
+    folder = folder or shared_dir(spark, "manifests", uuid.uuid4().hex)
+    manifest.select("run_key", *M.COLUMNS).repartition("run_key").write.partitionBy("run_key").option("header", True).option(
         "escape", '"'
-    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(manifest_dir)
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
     saved = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("basePath", manifest_dir)
-        .schema("staged_path string, relative_path string, file_name string, source_url string, source_file string, default_group string, origin_kind string, run_key string")
-        .csv(manifest_dir)
-    )
-    # Outcomes of discovery, fetch, unpack and conversion.
-    run_folders = src.alias("s").join(folders.alias("f"), F.col("s.url") == F.col("f.root_url")).filter(~F.col("f.has_page"))
-    o_folders = run_folders.select(
-        "s.run_key",
-        F.col("f.folder_url").alias("source_url"),
-        F.col("f.folder_url").alias("source_file"),
-        F.lit("discover").alias("stage"),
-        F.lit("error").alias("status"),
-        F.when(F.col("f.n_fetches") == 0, F.lit("missing_page"))
-        .otherwise(F.concat(F.lit("http_"), F.col("f.last_status").cast("string")))
-        .alias("reason"),
-    )
-    o_rejected = src.filter(F.col("kind") == "rejected").select(
-        "run_key", F.col("url").alias("source_url"), N.base_name(N.url_path("url")).alias("source_file"),
-        F.lit("discover").alias("stage"), F.lit("error").alias("status"), F.lit("rejected scheme").alias("reason"),
-    )
-    o_skipped = skipped.select(
-        "run_key", F.col("url").alias("source_url"), F.col("name").alias("source_file"),
-        F.lit("discover").alias("stage"), F.lit("ignored").alias("status"), F.lit("dictionary").alias("reason"),
-    )
-    o_fetch = fetched.filter(F.col("status") == "error").select(
-        "run_key", F.col("url").alias("source_url"), F.col("name").alias("source_file"),
-        F.lit("fetch").alias("stage"), F.lit("error").alias("status"), "reason",
-    )
-    # Member rows; an unreadable outer ZIP is reported once, as the archive itself (below).
-    o_unpack = members.filter(F.col("member_path").isNotNull() & F.col("outcome").isin("ignored", "error", "opened")).select(
-        "run_key", "source_url", "source_file", F.lit("unpack").alias("stage"),
-        F.when(F.col("outcome") == "opened", F.lit("read")).otherwise(F.col("outcome")).alias("status"), "reason",
-    )
-    o_zip = fetched.filter((F.col("status") == "staged") & (N.extension("name") == ".zip")).join(
-        members_url.filter((F.col("depth") == 0) & (F.col("outcome") == "error") & F.col("member_path").isNull())
-        .select(F.col("source_url").alias("url"), F.lit(True).alias("bad")),
-        "url",
-        "left",
-    ).select(
-        "run_key", F.col("url").alias("source_url"), F.col("name").alias("source_file"), F.lit("unpack").alias("stage"),
-        F.when(F.col("bad"), F.lit("error")).otherwise(F.lit("read")).alias("status"),
-        F.when(F.col("bad"), F.lit("unreadable archive")).alias("reason"),
-    )
-    outs = [o_folders, o_rejected, o_skipped, o_fetch, o_unpack, o_zip]
-    if convert_direct:
-        outs.append(
-            conv_rows.filter(F.col("error").isNotNull()).select(
-                "run_key", F.col("url").alias("source_url"), F.col("name").alias("source_file"),
-                F.lit("read").alias("stage"), F.lit("error").alias("status"), F.col("error").alias("reason"),
-            )
-        )
-    outcomes = outs[0]
-    for o in outs[1:]:
-        outcomes = outcomes.unionByName(o)
-    outcomes = materialize(spark, outcomes.dropDuplicates(), "ingest-outcomes")
-    return Ingest(src, discovered, fetched, members, saved, outcomes, walks, manifest_dir)
+        .option("basePath", folder)
+        .schema(", ".join(f"{c} string" for c in M.COLUMNS) + ", run_key string")
+        .csv(folder)
+    )
+    return folder, saved
+
 
+def run_manifest_path(folder: str, run_key: str) -> str:
+    return f"{folder}/run_key={run_key}"
 
-def run_manifest_path(ing: Ingest, run_key: str) -> str:
-    return f"{ing.manifest_dir}/run_key={run_key}"
+
+@dataclass
+class Ingest:
+    """One ingest: the staging, the saved manifest of each run and all outcomes."""
+
+    staged: Staged
+    sources: DataFrame
+    manifest: DataFrame
+    outcomes: DataFrame
+    manifest_dir: str
+
+
+def ingest(
+    spark: SparkSession,
+    sources: DataFrame,
+    listing_pages: DataFrame,
+    remote_files: DataFrame,
+    staging_dir: str,
+    max_depth: int = AR.DEFAULT_MAX_DEPTH,
+) -> Ingest:
+    """Ingest every source (run_key, url): discover, fetch, unpack, convert, save one manifest per run.
+
+    Raises when nothing at all was staged.
+    """
+    src, _ = persist(classify(sources).dropDuplicates(["run_key", "url"]))
+    staged = stage_roots(spark, src, listing_pages, remote_files, staging_dir, max_depth=max_depth)
+    man = run_manifest(staged, src, max_depth)
+    folder, saved = save_run_manifests(spark, man)
+    if saved.isEmpty():
+        raise M.ManifestError("nothing was staged")
+    return Ingest(staged, src, saved, run_outcomes(staged, src, max_depth), folder)
 
 
 def final_outcomes(outcomes: DataFrame) -> DataFrame:

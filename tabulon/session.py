@@ -66,3 +66,16 @@ def materialize(spark: SparkSession, df, label: str):
     path = shared_dir(spark, "tables", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def persist(df, label: str | None = None):
+    """Cache a small metadata frame and compute it once; returns (df, row_count).
+
+    Used inside iterative plans (tree walks, archive levels).  Recomputing a
+    lost block is safe: every side effect upstream writes deterministic
+    targets.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.count()

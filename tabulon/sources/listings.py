@@ -3,7 +3,7 @@
 A listing tree is walked level by level.  Each level is one join of the
 frontier with the precomputed edge table followed by an anti join with what
 was already visited, so cycles end and every folder is visited once.  The
-state is checkpointed per level to keep plans short.  Pages are parsed once,
+state of each level is persisted once, so every level costs one job.  Pages are parsed once,
 in executors, by the standard library's HTML parser.
 """
 
@@ -144,10 +144,10 @@ def _bfs(spark, roots: DataFrame, edges: DataFrame, max_levels: int = 1000) -> D
 
     Returns root_url, folder_url, level with the smallest level per folder.
     """
-    from tabulon.session import materialize
+    from tabulon.session import persist
 
-    edges = materialize(spark, edges.select("root_url", "page_url", "child_url").distinct(), "edges")
-    frontier = materialize(spark, roots.select("root_url", "folder_url", F.lit(0).alias("level")).distinct(), "level")
+    edges, _ = persist(edges.select("root_url", "page_url", "child_url").distinct())
+    frontier, _ = persist(roots.select("root_url", "folder_url", F.lit(0).alias("level")).distinct())
     levels = [frontier]
     level = 0
     while level < max_levels:
@@ -163,8 +163,8 @@ def _bfs(spark, roots: DataFrame, edges: DataFrame, max_levels: int = 1000) -> D
             .join(seen.select("root_url", "folder_url"), ["root_url", "folder_url"], "left_anti")
             .withColumn("level", F.lit(level))
         )
-        nxt = materialize(spark, nxt, "level")
-        if nxt.isEmpty():
+        nxt, n = persist(nxt)
+        if n == 0:
             break
         levels.append(nxt)
         frontier = nxt
@@ -197,8 +197,10 @@ def _attach_status(folders: DataFrame, listing_pages: DataFrame) -> DataFrame:
 
 def crawl_http(spark, listing_pages: DataFrame, roots: DataFrame) -> tuple[Walk, DataFrame]:
     """Walk every HTTP root; returns the walk and its scoped links (for link statistics)."""
+    from tabulon.session import materialize
+
     links = extract_links(listing_pages)
-    scoped = scope_links(links, roots).cache()
+    scoped = materialize(spark, scope_links(links, roots), "scoped-links")
     edges = scoped.filter("is_folder").select("root_url", "page_url", with_slash(F.col("resolved_url")).alias("child_url"))
     start = roots.select("root_url", with_slash(F.col("root_url")).alias("folder_url"))
     levels = _bfs(spark, start, edges)
@@ -209,7 +211,7 @@ def crawl_http(spark, listing_pages: DataFrame, roots: DataFrame) -> tuple[Walk,
         .join(visited_pages, ["root_url", "page_url"])
         .select("root_url", F.col("resolved_url").alias("url"), "relative_path", "level", "page_url", "captured_at")
     )
-    return Walk(folders, files), scoped
+    return Walk(materialize(spark, folders, "http-folders"), materialize(spark, files, "http-files")), scoped
 
 
 FTP_ENTRY_SCHEMA = T.StructType(
@@ -264,8 +266,10 @@ def crawl_ftp(spark, listing_pages: DataFrame, roots: DataFrame) -> Walk:
             (F.col("entry_type") == "dir") | ((F.col("entry_type") == "name") & F.col("has_listing").isNotNull()),
         )
     )
+    from tabulon.session import materialize
+
     r = roots.select("root_url")
-    scoped = typed.join(F.broadcast(r), F.col("page_url").startswith(F.col("root_url"))).cache()
+    scoped = materialize(spark, typed.join(F.broadcast(r), F.col("page_url").startswith(F.col("root_url"))), "ftp-entries")
     edges = scoped.filter("is_dir").select("root_url", "page_url", "child_url")
     start = roots.select("root_url", with_slash(F.col("root_url")).alias("folder_url"))
     levels = _bfs(spark, start, edges)
@@ -295,7 +299,7 @@ def crawl_ftp(spark, listing_pages: DataFrame, roots: DataFrame) -> Walk:
             "captured_at",
         )
     )
-    return Walk(folders, files)
+    return Walk(materialize(spark, folders, "ftp-folders"), materialize(spark, files, "ftp-files"))
 
 
 def walk_all(spark, listing_pages: DataFrame, sources: DataFrame) -> tuple[Walk, Walk, DataFrame]:

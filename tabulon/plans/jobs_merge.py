@@ -131,7 +131,7 @@ def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One inferred type per column of each catalog merge group, from all its text cells."""
     res = _catalog(spark, tables_dir)
     gt = I.group_types(res.counters)
-    return res.columns_frame().join(gt, ["merge_group", "column_key"], "left").select(
+    return res.columns_frame().drop("inferred_type").join(gt, ["merge_group", "column_key"], "left").select(
         "merge_group",
         "column_name",
         F.coalesce("inferred_type", F.lit(I.STRING)).alias("inferred_type"),

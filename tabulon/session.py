@@ -34,11 +34,21 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, *parts]) if parts else base
 
 
+# Spark keeps the plan description of recent queries in the driver even with
+# the UI off; ingest plans are wide, so descriptions are bounded unless the
+# user chose a bound already.
+PLAN_STRING_LIMIT = "200000"
+_SPARK_DEFAULT_PLAN_STRING = "2147483632"
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make `tabulon` importable in Python workers (addPyFile of a zip)."""
+    """Make `tabulon` importable in Python workers (addPyFile of a zip) and bound plan descriptions."""
     key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
+    current = spark.conf.get("spark.sql.maxPlanStringLength", _SPARK_DEFAULT_PLAN_STRING)
+    if current in (_SPARK_DEFAULT_PLAN_STRING, "2147483647"):
+        spark.conf.set("spark.sql.maxPlanStringLength", PLAN_STRING_LIMIT)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     out = os.path.join(tempfile.mkdtemp(prefix="tabulon-pkg-"), "tabulon.zip")

@@ -116,7 +116,8 @@ class MergeResult:
                     sel.append((I.cast_text(v, typ) if typed else v).alias(name))
                 else:
                     sel.append(F.lit(None).cast(typ if typed else "string").alias(name))
-            df = part.df.join(meta_b, R.FILE_KEY).select(
+            data = [R.qcol(c) for c in part.columns if c.lower() not in PROVENANCE]
+            df = part.df.select(R.FILE_KEY, R.ROW_ID, R.BLOCK, *data).join(meta_b, R.FILE_KEY).select(
                 R.FILE_KEY, R.ROW_ID, R.BLOCK, "staged_from", "file_seq", *sel, "source_file", F.lit(group).alias("merge_group")
             )
             out = df if out is None else out.unionByName(df)

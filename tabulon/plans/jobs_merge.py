@@ -476,7 +476,8 @@ def append_output(spark: SparkSession, tables_dir: str) -> DataFrame:
         meta = F.broadcast(res.read_files().select(F.col("file_key").alias(R.FILE_KEY), "source_file"))
 
         def own(p):
-            return p.df.join(meta, R.FILE_KEY).select(*[R.qcol(c) for c in p.columns if c.lower() not in MG.PROVENANCE], "source_file")
+            data = [R.qcol(c) for c in p.columns if c.lower() not in MG.PROVENANCE]
+            return p.df.select(R.FILE_KEY, *data).join(meta, R.FILE_KEY).drop(R.FILE_KEY)
 
         path = ws.output_dir("append") + "/" + g.replace("/", "_")
         S.write_table(own(parts[0]), path, S.CSV, S.OVERWRITE)

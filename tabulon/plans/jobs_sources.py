@@ -325,3 +325,96 @@ def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("reason"),
     )
     return folders.unionByName(bad_files)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result directly over the tables (DuckDB dialect),
+# so tests can compare the DataFrame job with it.
+
+_URL_SQL = "regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1)"
+_EXT_SQL = "lower(regexp_extract({n}, '^.+(\\.[^.]*)$', 1))"
+
+CLASSIFY_SOURCES_SQL = f"""
+WITH s AS (
+  SELECT source_id, regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS url FROM source_catalog
+), p AS (
+  SELECT source_id, url,
+         lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*)://', 1)) AS scheme,
+         {_EXT_SQL.format(n="regexp_extract(" + _URL_SQL.format(u="url") + ", '([^/]*)$', 1)")} AS ext
+  FROM s
+)
+SELECT source_id, url,
+       CASE WHEN scheme NOT IN ('http', 'https', 'ftp') THEN 'rejected'
+            WHEN ext = '.zip' THEN 'zip'
+            WHEN ext IN ('.csv', '.xlsx', '.xls', '.ods') THEN 'tabular'
+            WHEN scheme = 'ftp' THEN 'ftp_folder'
+            ELSE 'http_page' END AS kind
+FROM p
+"""
+
+FILTER_SUPPORTED_SQL = f"""
+WITH u AS (SELECT DISTINCT file_url FROM remote_files),
+n AS (SELECT file_url, regexp_extract({_URL_SQL.format(u="file_url")}, '([^/]*)$', 1) AS file_name FROM u)
+SELECT file_url, file_name, {_EXT_SQL.format(n="file_name")} AS extension,
+       {_EXT_SQL.format(n="file_name")} IN ('.csv', '.xlsx', '.xls', '.ods', '.zip') AS supported
+FROM n
+"""
+
+_ATTEMPTS_SQL = """
+SELECT DISTINCT fetch_id, file_url, fetched_at, logged_at, status, declared_length,
+       octet_length(body) AS body_length, sha256(body) AS sha,
+       CASE WHEN status = 200 AND body IS NOT NULL AND (declared_length IS NULL OR declared_length = octet_length(body)) THEN 'ok'
+            WHEN status = 200 THEN 'truncated' ELSE 'failed' END AS outcome
+FROM remote_files
+"""
+
+FETCH_LOG_CLEAN_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL})
+SELECT fetch_id, file_url, fetched_at, status, outcome, body_length,
+       CAST(floor((epoch_us(logged_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS delay_seconds,
+       floor((epoch_us(logged_at) - epoch_us(fetched_at)) / 1000000.0) > 3600 AS is_late
+FROM a
+"""
+
+LATEST_FILE_VERSIONS_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL}), g AS (SELECT * FROM a WHERE outcome = 'ok'),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY fetched_at DESC, fetch_id DESC) AS k FROM g),
+v AS (SELECT file_url, count(DISTINCT sha) AS n_versions FROM g GROUP BY file_url)
+SELECT r.file_url, fetch_id, fetched_at, body_length, sha AS sha256, n_versions
+FROM r JOIN v USING (file_url) WHERE k = 1
+"""
+
+FETCH_FAILURES_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL}),
+b AS (
+  SELECT file_url,
+         count(*) AS n_attempts,
+         count(*) FILTER (WHERE outcome = 'failed') AS n_failed,
+         count(*) FILTER (WHERE outcome = 'truncated') AS n_truncated,
+         arg_max(status, (fetched_at, fetch_id)) AS last_status,
+         max((fetched_at, fetch_id)) FILTER (WHERE outcome <> 'ok') AS last_bad,
+         max((fetched_at, fetch_id)) FILTER (WHERE outcome = 'ok') AS last_good
+  FROM a GROUP BY file_url
+)
+SELECT file_url, n_attempts, n_failed, n_truncated, last_status, coalesce(last_good > last_bad, false) AS recovered
+FROM b WHERE last_bad IS NOT NULL
+"""
+
+CONTENT_VERSIONS_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL}), g AS (SELECT * FROM a WHERE outcome = 'ok'),
+m AS (SELECT *, CASE WHEN lag(sha) OVER w IS DISTINCT FROM sha THEN 1 ELSE 0 END AS new_version
+      FROM g WINDOW w AS (PARTITION BY file_url ORDER BY fetched_at, fetch_id)),
+n AS (SELECT *, sum(new_version) OVER (PARTITION BY file_url ORDER BY fetched_at, fetch_id ROWS UNBOUNDED PRECEDING) AS version FROM m)
+SELECT file_url, CAST(version AS INTEGER) AS version, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       count(*) AS n_fetches, any_value(sha) AS sha256
+FROM n GROUP BY file_url, version
+"""
+
+ORACLE_SQL = {
+    "classify_sources": CLASSIFY_SOURCES_SQL,
+    "filter_supported": FILTER_SUPPORTED_SQL,
+    "fetch_log_clean": FETCH_LOG_CLEAN_SQL,
+    "latest_file_versions": LATEST_FILE_VERSIONS_SQL,
+    "fetch_failures": FETCH_FAILURES_SQL,
+    "content_versions": CONTENT_VERSIONS_SQL,
+}

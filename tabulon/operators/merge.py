@@ -247,6 +247,14 @@ def merge_files(
     ).unionByName(
         skipped.select("source_url", "source_file", F.lit("read").alias("stage"), F.lit("ignored").alias("status"), F.lit("dictionary").alias("reason"))
     )
+    result = MergeResult(spark, status, outcomes, parts, counters, _group_columns(parts, counters, status))
+    if require_rows and status.filter(F.col("status") == "read").isEmpty():
+        raise NothingReadError("no file could be read")
+    return result
+
+
+def _group_columns(parts: list[R.Part], counters: DataFrame, status: DataFrame) -> dict[str, list[tuple[str, str, str]]]:
+    """Per group: (key, first-seen spelling, inferred type) in first-seen order over files."""
     types = {(r["merge_group"], r["column_key"]): r["inferred_type"] for r in I.group_types(counters).collect()}
     seqs = {
         r["file_key"]: r["file_seq"] for r in status.filter(F.col("status") == "read").select("file_key", "file_seq").collect()
@@ -267,10 +275,35 @@ def merge_files(
                 seen.add(k)
                 cols.append((k, c, types.get((g, k), I.STRING)))
         group_columns[g] = cols
-    result = MergeResult(spark, status, outcomes, parts, counters, group_columns)
-    if require_rows and status.filter(F.col("status") == "read").isEmpty():
+    return group_columns
+
+
+def restrict(result: MergeResult, manifest: DataFrame, require_rows: bool = True) -> MergeResult:
+    """The merge of a subset of `result`'s files, named by `manifest`, without reading anything again.
+
+    File-level facts (status, rows, layout) do not depend on which other
+    files are merged; positions are renumbered within each group, types are
+    rolled up again from the subset's per-file counters and scans cover only
+    the subset's files.
+    """
+    spark = result.spark
+    m = manifest.dropDuplicates(["staged_path"])
+    dic = N.is_dictionary_name("file_name")
+    skipped = m.filter(dic)
+    keep = m.filter(~dic).select("staged_path")
+    files = result.files.join(keep, "staged_path", "left_semi").drop("file_seq")
+    w = Window.partitionBy("merge_group").orderBy("source_file", "staged_from", "staged_path")
+    files = materialize(spark, files.withColumn("file_seq", F.row_number().over(w)), "merge-subset")
+    kept = {r["file_key"] for r in files.filter(F.col("status") == "read").select("file_key").collect()}
+    parts = [q for q in (p.subset(spark, kept) for p in result.parts) if q is not None]
+    counters = materialize(spark, result.counters.join(files.select("file_key"), "file_key", "left_semi"), "subset-counters")
+    outcomes = files.select("source_url", "source_file", F.lit("read").alias("stage"), "status", "reason").unionByName(
+        skipped.select("source_url", "source_file", F.lit("read").alias("stage"), F.lit("ignored").alias("status"), F.lit("dictionary").alias("reason"))
+    )
+    sub = MergeResult(spark, files, outcomes, parts, counters, _group_columns(parts, counters, files))
+    if require_rows and not kept:
         raise NothingReadError("no file could be read")
-    return result
+    return sub
 
 
 def order_by_source(result: MergeResult) -> DataFrame:

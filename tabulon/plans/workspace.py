@@ -122,7 +122,15 @@ class Workspace:
 
     @property
     def catalog_merge(self) -> MG.MergeResult:
-        return self._once("catalog_merge", lambda: MG.merge_files(self.spark, self.catalog_manifest))
+        def build():
+            served = served_views(self)[1]
+            man = self.catalog_manifest
+            uncovered = man.filter(~N.is_dictionary_name("file_name")).join(
+                served.files.select("staged_path"), "staged_path", "left_anti"
+            )
+            return MG.restrict(served, man) if uncovered.isEmpty() else MG.merge_files(self.spark, man)
+
+        return self._once("catalog_merge", build)
 
     @property
     def staged_manifest(self) -> DataFrame:

@@ -75,6 +75,26 @@ class Part:
     keys: list[str] = field(default_factory=list)
     fmt: str = "csv"
     group: str | None = None
+    paths: list[str] = field(default_factory=list)
+    encoding: str | None = None
+    delimiter: str | None = None
+    header: list[str] | None = None
+    multi_line: bool = True
+
+    def subset(self, spark: SparkSession, keep: set[str]) -> "Part | None":
+        """The same layout over only the files whose key is in `keep` (None if none is)."""
+        pairs = [(k, p) for k, p in zip(self.keys, self.paths) if k in keep]
+        if not pairs:
+            return None
+        if len(pairs) == len(self.keys):
+            return self
+        keys, paths = [k for k, _ in pairs], [p for _, p in pairs]
+        if self.fmt == "csv":
+            df = read_csv_layout(spark, paths, self.encoding, self.delimiter, self.header, self.multi_line)
+            df = df.select(FILE_KEY, ROW_ID, BLOCK, *[F.col(f"c{j}").alias(n) for j, n in enumerate(self.columns)])
+        else:
+            df = self.df.filter(F.col(FILE_KEY).isin(keys))
+        return Part(df, self.columns, keys, self.fmt, self.group, paths, self.encoding, self.delimiter, self.header, self.multi_line)
 
 
 def read_csv_layout(
@@ -132,7 +152,9 @@ def csv_parts(spark: SparkSession, sniffed: DataFrame, multi_line: bool = True)
             df = read_csv_layout(spark, chunk, row["encoding"], row["delimiter"], header, multi_line)
             df = df.select(FILE_KEY, ROW_ID, BLOCK, *[F.col(f"c{j}").alias(n) for j, n in enumerate(names)])
             keys = [re.search(_KEY_RE, p).group(1) if re.search(_KEY_RE, p) else p for p in chunk]
-            parts.append(Part(df, names, keys, "csv", row["merge_group"]))
+            parts.append(
+                Part(df, names, keys, "csv", row["merge_group"], chunk, row["encoding"], row["delimiter"], header, multi_line)
+            )
     return parts
 
 
@@ -346,7 +368,7 @@ def workbook_parts(spark: SparkSession, cells: DataFrame) -> list[Part]:
             *[F.try_element_at("cells", F.lit(j + 1)).alias(n) for j, n in enumerate(names)],
         )
         keys = [re.search(_KEY_RE, p).group(1) for p in paths]
-        parts.append(Part(df, names, keys, "workbook", row["merge_group"]))
+        parts.append(Part(df, names, keys, "workbook", row["merge_group"], paths))
     return parts
 
 

@@ -2,9 +2,9 @@
 
 A listing tree is walked level by level.  Each level is one join of the
 frontier with the precomputed edge table followed by an anti join with what
-was already visited, so cycles end and every folder is visited once.  The
-state of each level is persisted once, so every level costs one job.  Pages are parsed once,
-in executors, by the standard library's HTML parser.
+was already visited, so cycles end and every folder is visited once.  Each
+level is cached and counted once, so a level costs one job.  Pages are parsed
+once, in executors, by the standard library's HTML parser.
 """
 
 from __future__ import annotations
@@ -146,8 +146,8 @@ def _bfs(spark, roots: DataFrame, edges: DataFrame, max_levels: int = 1000) -> D
     """
     from tabulon.session import persist
 
-    edges, _ = persist(edges.select("root_url", "page_url", "child_url").distinct())
-    frontier, _ = persist(roots.select("root_url", "folder_url", F.lit(0).alias("level")).distinct())
+    edges = edges.select("root_url", "page_url", "child_url").distinct().cache()
+    frontier = roots.select("root_url", "folder_url", F.lit(0).alias("level")).distinct().cache()
     levels = [frontier]
     level = 0
     while level < max_levels:

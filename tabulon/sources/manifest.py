@@ -48,7 +48,7 @@ class ManifestError(Exception):
     """A manifest that is missing or has no rows."""
 
 
-def save_manifest(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def save_manifest(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write the manifest as one UTF-8 CSV (with header) under the folder `path`."""
     df.select(*COLUMNS).coalesce(1).write.mode(mode).option("header", True).option("escape", '"').option(
         "ignoreLeadingWhiteSpace", False

@@ -38,8 +38,20 @@ def csv_writer(df: DataFrame, mode: str):
     )
 
 
+# Output folders written by this process; only these may be replaced.
+_WRITTEN: set[str] = set()
+
+
 def write_table(df: DataFrame, path: str, fmt: str = CSV, mode: str = OVERWRITE) -> str:
-    """Write one output folder as CSV or Parquet."""
+    """Write one output folder as CSV or Parquet.
+
+    `overwrite` replaces a folder only if this process wrote it; an existing
+    folder from elsewhere is never removed (choose a new output folder).
+    """
+    key = path.rstrip("/")
+    if mode == OVERWRITE and key not in _WRITTEN and _exists(key):
+        raise FileExistsError(f"{path} exists and was not written by this run; refusing to replace it")
+    _WRITTEN.add(key)
     if fmt == PARQUET:
         df.write.mode(mode).parquet(path)
     else:
@@ -47,6 +59,13 @@ def write_table(df: DataFrame, path: str, fmt: str = CSV, mode: str = OVERWRITE)
     return path
 
 
+def _exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    fs, p = staging._fs(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
+
+
 def stack_widened(frames: list[DataFrame]) -> DataFrame:
     """Union frames by column name (ignoring case), widening conflicting types."""
     order, types, names = [], {}, {}

@@ -75,6 +75,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
             label = g.encode("utf-8").hex()
             rows.write.mode("overwrite").parquet(f"{base}/groups/{label}/batch={batch_id}")
         res.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes/batch={batch_id}")
+        stats = res.read_files().select("merge_group", "staged_from", "source_file", "n_rows").join(ids, "staged_from")
+        stats.write.mode("overwrite").parquet(f"{base}/files/batch={batch_id}")
     tmp = f"{base}/current-next-{batch_id}"
     new.write.mode("overwrite").parquet(tmp)
     spark.read.parquet(tmp).write.mode("overwrite").parquet(cur_path)
@@ -83,27 +85,27 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
 
 
 def live_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Per (merge_group, file_url, source_file): rows of the current served versions."""
-    import pyarrow.fs as pafs
+    """Per (merge_group, file_url, source_file): rows read from the current served versions.
 
+    Built from the per-file counts each micro-batch records, so files of the
+    current version that hold no data rows are listed with 0.
+    """
     cur = _current(spark, f"{base}/current").select("file_url", "fetch_id")
-    fs, p = staging._fs(f"{base}/groups")
-    out = None
-    if fs.get_file_info(p).type == pafs.FileType.Directory:
-        for info in fs.get_file_info(pafs.FileSelector(p, recursive=False)):
-            if info.type != pafs.FileType.Directory:
-                continue
-            rows = spark.read.option("mergeSchema", True).parquet(f"{base}/groups/{info.base_name}")
-            counts = (
-                rows.withColumnRenamed("staged_from", "file_url")
-                .join(cur, ["file_url", "fetch_id"])
-                .groupBy("merge_group", "file_url", "source_file")
-                .agg(F.count("*").alias("n_rows"))
-            )
-            out = counts if out is None else out.unionByName(counts)
-    if out is None:
+    if not staging.exists(f"{base}/files") and not _is_dir(f"{base}/files"):
         return spark.createDataFrame([], "merge_group string, file_url string, source_file string, n_rows long")
-    return out
+    stats = spark.read.parquet(f"{base}/files").withColumnRenamed("staged_from", "file_url")
+    return (
+        stats.join(cur, ["file_url", "fetch_id"])
+        .groupBy("merge_group", "file_url", "source_file")
+        .agg(F.sum("n_rows").cast("long").alias("n_rows"))
+    )
+
+
+def _is_dir(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    fs, p = staging._fs(path)
+    return fs.get_file_info(p).type == pafs.FileType.Directory
 
 
 def merge_stream(spark: SparkSession, records: DataFrame, base: str) -> DataFrame:

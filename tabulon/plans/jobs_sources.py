@@ -410,6 +410,30 @@ SELECT file_url, CAST(version AS INTEGER) AS version, min(fetched_at) AS first_f
 FROM n GROUP BY file_url, version
 """
 
+PERIOD_COVERAGE_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL}),
+s AS (SELECT DISTINCT file_url FROM a WHERE outcome = 'ok'),
+n AS (SELECT file_url, regexp_extract({_URL_SQL.format(u="file_url")}, '([^/]*)$', 1) AS name FROM s),
+f AS (
+  SELECT file_url,
+         regexp_extract(name, '^([A-Z]{{2}})_([0-9]{{6}})_(HOSP|AMB)_(CONS|DET)\\.zip$', 1) AS uf,
+         regexp_extract(name, '^([A-Z]{{2}})_([0-9]{{6}})_(HOSP|AMB)_(CONS|DET)\\.zip$', 2) AS period,
+         regexp_extract(name, '^([A-Z]{{2}})_([0-9]{{6}})_(HOSP|AMB)_(CONS|DET)\\.zip$', 3) AS dataset_kind,
+         regexp_extract(name, '^([A-Z]{{2}})_([0-9]{{6}})_(HOSP|AMB)_(CONS|DET)\\.zip$', 4) AS part_kind
+  FROM n WHERE regexp_matches(name, '^[A-Z]{{2}}_[0-9]{{6}}_(HOSP|AMB)_(CONS|DET)\\.zip$')
+),
+m AS (SELECT *, CAST(substr(period, 1, 4) AS INTEGER) * 12 + CAST(substr(period, 5, 2) AS INTEGER) - 1 AS k FROM f),
+g AS (
+  SELECT dataset_kind, part_kind, uf, count(DISTINCT file_url) AS n_files, min(period) AS first_period,
+         max(period) AS last_period, min(k) AS k0, max(k) AS k1, list(DISTINCT k) AS have
+  FROM m GROUP BY 1, 2, 3
+)
+SELECT dataset_kind, part_kind, uf, n_files, first_period, last_period,
+       list_sort([lpad(CAST(x // 12 AS VARCHAR), 4, '0') || lpad(CAST(x % 12 + 1 AS VARCHAR), 2, '0')
+                  FOR x IN range(k0, k1 + 1) IF NOT list_contains(have, x)]) AS missing
+FROM g
+"""
+
 ORACLE_SQL = {
     "classify_sources": CLASSIFY_SOURCES_SQL,
     "filter_supported": FILTER_SUPPORTED_SQL,
@@ -417,4 +441,5 @@ ORACLE_SQL = {
     "latest_file_versions": LATEST_FILE_VERSIONS_SQL,
     "fetch_failures": FETCH_FAILURES_SQL,
     "content_versions": CONTENT_VERSIONS_SQL,
+    "period_coverage": PERIOD_COVERAGE_SQL,
 }

@@ -327,7 +327,7 @@ def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folders.unionByName(bad_files)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # Each statement states a job's result directly over the tables (DuckDB dialect),
 # so tests can compare the DataFrame job with it.
 
@@ -434,7 +434,7 @@ SELECT dataset_kind, part_kind, uf, n_files, first_period, last_period,
 FROM g
 """
 
-ORACLE_SQL = {
+EXPECTED_SQL = {
     "classify_sources": CLASSIFY_SOURCES_SQL,
     "filter_supported": FILTER_SUPPORTED_SQL,
     "fetch_log_clean": FETCH_LOG_CLEAN_SQL,

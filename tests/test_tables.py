@@ -16,9 +16,9 @@ def duck(data_dir, sql):
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_sql_oracles(spark, data_dir, sf):
+def test_jobs_match_sql(spark, data_dir, sf):
     folder = os.path.join(data_dir, sf)
-    for name, sql in jobs_sources.ORACLE_SQL.items():
+    for name, sql in jobs_sources.EXPECTED_SQL.items():
         want = sorted(tuple(r) for r in duck(folder, sql))
         got = sorted(tuple(r) for r in getattr(jobs_sources, name)(spark, folder).collect())
         assert got == want, name

@@ -26,6 +26,8 @@ from tabulon.session import ship_package
 #: White space as the tokenizers' patterns know it, without the plain space and line feed.
 OTHER_SPACE = "\t\v\f\r\x85\xa0  -     　"
 _UNUSUAL = re.compile(f"[\0{OTHER_SPACE}]|[ \n][ \n]")
+#: Ids decoded at once, to bound a task's memory.
+DECODED_AT_ONCE = 2**20
 _PIECE = re.compile(f"[ \n{OTHER_SPACE}]*[^ \n{OTHER_SPACE}]+|[ \n{OTHER_SPACE}]+")
 _WORD = re.compile(f"[^ \n{OTHER_SPACE}]+")
 _SPLITS_OTHERWISE = re.compile("[\x1c-\x1f]")
@@ -171,6 +173,21 @@ def pieces(path: str) -> pa.Array:
     return pa.array([table.get(i) for i in range(max(table) + 1)], pa.large_binary())
 
 
+def decoded(table: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Texts of token lists; `table` holds the bytes of each id."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    known = (flat >= 0) & (flat < len(table))
+    found = table.take(pa.array(np.where(known, flat, 0), mask=~known)).fill_null(b"")
+    ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][: len(found) + 1]
+    cut = ends[np.cumsum([0, *np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)])]
+    content = memoryview(found.buffers()[2] or b"")
+    return pa.array(
+        [str(content[a:b], "utf-8", "replace") for a, b in zip(cut, cut[1:])],
+        pa.string(),
+        mask=ids.is_null().to_numpy(zero_copy_only=False),
+    )
+
+
 def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of a column of byte-level token ids.
 
@@ -183,19 +200,14 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str =
 
     def run(batches):
         table = pieces(path)
-        for batch in batches:
-            ids = batch.column(ids_col)
-            flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            known = (flat >= 0) & (flat < len(table))
-            found = table.take(pa.array(np.where(known, flat, 0), mask=~known)).fill_null(b"")
-            ends = found.offsets.to_numpy() if hasattr(found, "offsets") else np.frombuffer(found.buffers()[1], np.int64)[found.offset :][: len(found) + 1]
-            counts = np.cumsum([0, *np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)])
-            data, cut = found.buffers()[2], ends[counts]
-            content = memoryview(data) if data else memoryview(b"")
-            decoded = [str(content[a:b], "utf-8", "replace") for a, b in zip(cut, cut[1:])]
-            text = pa.array(decoded, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
-            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != text_col}
-            yield pa.RecordBatch.from_pydict(columns | {text_col: text})
+        for whole in batches:
+            ends = np.cumsum(np.nan_to_num(whole.column(ids_col).value_lengths().to_numpy(zero_copy_only=False)))
+            cuts = [0, *(np.flatnonzero(np.diff(ends // DECODED_AT_ONCE)) + 1).tolist(), whole.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                if end > start:
+                    batch = whole.slice(start, end - start)
+                    columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != text_col}
+                    yield pa.RecordBatch.from_pydict(columns | {text_col: decoded(table, batch.column(ids_col))})
 
     return encoded.mapInArrow(run, schema)
 

@@ -47,9 +47,10 @@ def bucket_of(word: bytes, buckets: int) -> int:
     return zlib.crc32(word) % buckets
 
 
-def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only (id, text), a null text as an empty one; other columns never clash."""
-    return docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+def texts(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame:
+    """Only (id, text), a null text as an empty one, and `more` (name=column); other columns never clash."""
+    rest = [docs[column].alias(name) for name, column in more.items()]
+    return docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), *rest)
 
 
 def chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -29,7 +29,8 @@ LEFT_OUT = set("nav header footer aside form button select dialog title".split()
 LEFT_OUT_NAMES = set("ad ads advert advertisement banner comment comments cookie cookies menu navigation newsletter notice promo related share sidebar social".split())
 #: Labelled pages to learn from, and passes over them.
 LABELLED_PAGES, PASSES = 400, 40
-#: While learning, words outside the labelled run count this many times, to leave a margin.
+#: While learning, words outside the labelled run count this many times, and words within it as
+#: many times less, so that longer adverts and shorter paragraphs than those seen do not matter.
 MARGIN = 4.0
 UNKNOWN_TAG = -1.0
 
@@ -50,7 +51,8 @@ def parts(page: str) -> list[tuple[str, str]]:
 
 
 def scores(pieces: list[tuple[str, str]], weights: dict[str, float]) -> list[float]:
-    return [weights.get(tag, UNKNOWN_TAG) if tag else float(len(text.split())) for tag, text in pieces]
+    """Each word scores 1, a tag its weight, the gap that a left-out element leaves nothing."""
+    return [(weights.get(tag, UNKNOWN_TAG) if text else 0.0) if tag else float(len(text.split())) for tag, text in pieces]
 
 
 def best_run(values: list[float]) -> tuple[int, int]:
@@ -77,8 +79,6 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
     Starts from -1 for every tag and moves weights by the tags that a wrong run
     has too many or too few of, until no page is wrong or `PASSES` are over.
-    Words outside the labelled run count `MARGIN` times, so that longer menus and
-    adverts than those seen do not win.
     """
     weights: dict[str, float] = {}
     labelled = [(p, run) for p in (content(parts(page)) for page in pages) if (run := labelled_run(p))]
@@ -86,7 +86,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
         wrong = 0
         for pieces, (a, b) in labelled:
             values = scores(pieces, weights)
-            c, d = best_run([v * MARGIN if not pieces[i][0] and not a <= i < b else v for i, v in enumerate(values)])
+            c, d = best_run([v if pieces[i][0] else v / MARGIN if a <= i < b else v * MARGIN for i, v in enumerate(values)])
             if text_of(pieces[a:b]) != text_of(pieces[c:d]):
                 wrong += 1
                 change = Counter(t for t, _ in pieces[a:b] if t)

@@ -92,12 +92,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 def near_copies(
     docs: DataFrame, width: int = 5, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, n_shingles, component_id, kept, row) for every row of `docs`.
+    """(id, n_shingles, component_id, kept, text_hash) for every row of `docs`.
 
     Two texts are linked when 100 * |common shingles| >= percent * |all shingles|;
     a component's id is its smallest document id (null ids come last) and that row
     is kept, one of them if rows repeat.  A text without words, or null, is linked
-    with nothing.  `row` numbers the rows as a scan of `docs` gives them.
+    with nothing.  `text_hash` is xxhash64 of the text.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -113,13 +113,24 @@ def near_copies(
     texts = materialize(spark, picked.join(wanted, same).select("class", "text").dropDuplicates(["class"]), "texts")
     found = components(confirmed(pairs, texts, width, percent))
 
-    rows = filled.join(found.withColumnRenamed("node", "class"), "class", "left").select("id", "n_shingles", "row", F.coalesce("root", "class").alias("root"))
+    rows = filled.join(found.withColumnRenamed("node", "class"), "class", "left").select("id", "n_shingles", "row", "text_hash", F.coalesce("root", "class").alias("root"))
     firsts = rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
-    grouped = rows.join(firsts, "root").select("id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "row")
-    alone = table.filter("class IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "row")
+    grouped = rows.join(firsts, "root").select("id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "text_hash")
+    alone = table.filter("class IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "text_hash")
     return grouped.union(alone).withColumnRenamed("id", id_col)
 
 
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of `docs` that `near_copies` keeps, with their columns.
+
+    Rows equal in id and text are one row; texts without words all stay.
+    """
+    kept = near_copies(docs, width, percent, id_col, text_col).filter("kept").select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
+    hashed = docs.withColumn("_text", F.xxhash64(F.coalesce(docs[text_col], F.lit(""))))
+    same = (hashed["_text"] == kept["_hash"]) & hashed[id_col].eqNullSafe(kept["_id"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs."""
     found = near_copies(spark.read.parquet(f"{tables}/documents.parquet"), width=2)

@@ -23,7 +23,7 @@ def test_best_run_equals_trying_all():
 
 def test_article_without_the_rest():
     draw = random.Random(2)
-    weights = learn_weights([page("".join(f"<p>{'word ' * draw.randint(1, 60)}</p>" for _ in range(draw.randint(1, 9)))) for _ in range(60)])
+    weights = learn_weights([page("<h1>Name</h1>" + "".join(f"<p><b>a<br>b</b> {'word ' * draw.randint(1, 60)}</p>" for _ in range(draw.randint(1, 9)))) for _ in range(60)])
     body = '<h1>A &amp; B</h1><p><b>One\n  two<br>three</b><p>caf&eacute;</p><form>Name <input></form><div class="comments"><div>x</div>nice</div><p>End.</p>'
     assert main_text(page(body), weights) == "A & B\nOne two three\ncafé\nEnd."
     assert main_text(page("<p>Hi</p>"), weights) == "Hi"

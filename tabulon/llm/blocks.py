@@ -53,7 +53,7 @@ def texts(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame
     return docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), *rest)
 
 
-def chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def chunked(batches: Iterable[pa.RecordBatch], block_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut a partition's rows into (block number, batch) runs of bounded length.
 
     The block of a row follows from its partition and the characters before it,
@@ -68,14 +68,14 @@ def chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
         cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
-                yield base + int(before[start]) // BLOCK_CHARS, batch.slice(start, end - start)
+                yield base + int(before[start]) // block_chars, batch.slice(start, end - start)
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
+def packed_documents(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(id, text) rows as (block, data), one packed batch of documents a row."""
 
     def run(batches):
-        for block, batch in chunked(batches):
+        for block, batch in chunked(batches, block_chars):
             yield pa.RecordBatch.from_pydict({"block": [block], "data": [pack(batch)]})
 
     return docs.mapInArrow(run, "block long, data binary")

@@ -28,6 +28,8 @@ RELIABLE = 5
 #: A context is split if it has more than one in this many of the corpus's characters, so few are.
 SPLIT_SHARE = 10_000
 START = 0
+#: Characters of a block; its pairs take several numbers each.
+BLOCK_CHARS = 2**24
 END = b"\n"
 
 
@@ -70,7 +72,7 @@ def count_words(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches):
         current, counts = None, Counter()
-        for block, batch in blocks.chunked(batches):
+        for block, batch in blocks.chunked(batches, BLOCK_CHARS):
             if block != current:
                 yield from emit(current, counts)
                 current, counts = block, Counter()
@@ -260,7 +262,7 @@ def _scored(spark: SparkSession, picked: DataFrame, id_col: str) -> DataFrame:
     scale = 1.0 if freed > 0 else tokens / (tokens + 1)
     stats = {"tokens": max(tokens, 1), "unigram": factors, "scale": scale, "unknown": freed / tokens if freed > 0 else 1 / (tokens + 1)}
 
-    documents, answers = blocks.packed_documents(picked), unigrams.filter("kind = 'answer'").select("bucket", "block", "data")
+    documents, answers = blocks.packed_documents(picked, BLOCK_CHARS), unigrams.filter("kind = 'answer'").select("bucket", "block", "data")
     bigrams = materialize(spark, count_pairs(ask_pairs(documents, answers, buckets, split_from), stats), "bigrams")
     times = [sum(x) for x in zip(*(r.stats for r in bigrams.filter("kind = 'table'").select("stats").collect()))] or [0] * (RELIABLE + 1)
     pair_factors, shared = discounts([0, *times]), {}

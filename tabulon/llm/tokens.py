@@ -218,7 +218,12 @@ def encoding_digests(spark: SparkSession, tables: str, path: str | None = None)
     `path` defaults to the byte-level tokenizer in the folder TOKENIZER_DIR.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    both = decode(encode(spark.read.parquet(f"{tables}/documents.parquet"), path), path)
+
+    def with_text(doc_ids: pa.Array, ids: pa.ListArray) -> pa.Table:
+        return pa.table({"doc_id": doc_ids, "ids": ids, "decoded": decoded(pieces(path), ids)})
+
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    both = encode(docs, path, finish=with_text, schema="doc_id long, ids array<int>, decoded string")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -216,7 +216,8 @@ def expand_archives(
         results.append(bad_outer)
         members = listed.filter(F.col("member").isNotNull())
         lineage = F.concat("prefix", F.array("member"))
-        key = F.concat(F.col("source_url"), F.lit("::"), F.array_join(lineage, "::"))
+        # The archive's own path tells apart inner ZIPs of one name.
+        key = F.concat_ws("::", "source_url", "archive_path", "member")
         zip_stem = N.stem(F.element_at("prefix", -1))
         folder = F.when(F.col("depth") == 0, zip_stem).otherwise(F.concat(zip_stem, F.lit("_nivel_"), F.col("depth").cast("string")))
         members = members.select(

@@ -22,8 +22,8 @@ DATE, TIMESTAMP = "date", "timestamp"
 # Supertype chain for unions; date < timestamp sits beside it.
 CHAIN = [NULL, BOOLEAN, BIGINT, DOUBLE, STRING]
 
-INT_RE = r"^-?(0|[1-9][0-9]*)$"
-DEC_RE = r"^-?[0-9]+\.[0-9]+$"
+INT_RE = r"^-?(0|[1-9][0-9]*)\z"
+DEC_RE = r"^-?[0-9]+\.[0-9]+\z"
 
 
 def cell_counters(value: Column) -> list[Column]:

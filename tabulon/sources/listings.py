@@ -139,7 +139,7 @@ class Walk:
     files: DataFrame
 
 
-def _bfs(spark, roots: DataFrame, edges: DataFrame, max_levels: int = 1000) -> DataFrame:
+def _bfs(spark, roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first levels: roots (root_url, folder_url) and edges (root_url, page_url, child_url).
 
     Returns root_url, folder_url, level with the smallest level per folder.
@@ -150,7 +150,7 @@ def _bfs(spark, roots: DataFrame, edges: DataFrame, max_levels: int = 1000) -> D
     frontier = roots.select("root_url", "folder_url", F.lit(0).alias("level")).distinct().cache()
     levels = [frontier]
     level = 0
-    while level < max_levels:
+    while True:
         level += 1
         seen = levels[0]
         for lv in levels[1:]:

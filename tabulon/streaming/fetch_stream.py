@@ -52,7 +52,8 @@ def served_versions_view(table: DataFrame) -> DataFrame:
 def outcome_counts_stream(records: DataFrame) -> DataFrame:
     """Attempts and bytes per fetch hour and status class."""
     a = attempt_stream(records)
-    return a.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), F.col("outcome").alias("status_class")).agg(
+    hour = F.expr("fetched_at - make_dt_interval(0, 0, minute(fetched_at), extract(SECOND FROM fetched_at))")  # stays without a time zone
+    return a.groupBy(hour.alias("hour"), F.col("outcome").alias("status_class")).agg(
         F.count("*").alias("n_attempts"), F.sum(F.coalesce("body_length", F.lit(0))).cast("long").alias("n_bytes")
     )
 

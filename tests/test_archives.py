@@ -73,3 +73,10 @@ def test_unreadable_outer_zip(spark, scratch):
     assert [(r["source_file"], r["outcome"], r["depth"]) for r in rows] == [("bad_X.zip", "error", 0)]
     inv = AR.archive_inventory(AR.expand_archives(spark, arch, scratch)).collect()[0]
     assert (inv["n_members"], inv["n_errors"]) == (1, 1)
+
+
+def test_inner_zips_of_one_name_keep_all_rows(spark, scratch):
+    data = zip_bytes({f"{d}/x.zip": zip_bytes({"d.csv": f"x\n{d}\n".encode()}) for d in "abc"})
+    arch = outer(spark, scratch, "Z.zip", data, "https://example.test/Z.zip")
+    staged = AR.expand_archives(spark, arch, scratch).filter("outcome = 'staged'").collect()
+    assert sorted(open(r.staged_path).read() for r in staged) == ["x\na\n", "x\nb\n", "x\nc\n"]

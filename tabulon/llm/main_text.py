@@ -3,7 +3,7 @@
 A page is a sequence of words and tags.  Words score positive, tags score what
 labelled pages taught; one linear scan finds the contiguous run with the highest
 sum.  Elements that never hold main text, such as menus, forms and scripts, are
-taken out before.
+taken out before, unless they enclose the article or most of the page.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,21 @@ from tabulon.session import ship_package
 
 PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<[!?/]?[a-zA-Z](?:[^<>\"']|\"[^\"]*\"|'[^']*')*>", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][\w-]*)")
-CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]+)""", re.I)
+CLASS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
 #: Tags within a line of text; all others end a block.
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words of a class, id or role, that mark what is not main text.
+#: Elements, and whole names in a class, id or role, that mark what is not main text.
 LEFT_OUT = set("nav header footer aside form button select dialog title".split())
-LEFT_OUT_NAMES = set("ad ads advert advertisement banner comment comments cookie cookies menu navigation newsletter notice promo related share sidebar social".split())
+LEFT_OUT_NAMES = set(
+    "ad ads advert advertisement banner comment comments cookie cookies menu navigation newsletter notice promo related share sidebar social "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu nav-menu newsletter-signup "
+    "related-articles related-posts share-buttons sidebar-left sidebar-right site-navigation social-links social-share".split()
+)
+#: Left out however many of the page's words they hold: a short page may have a long menu.
+MENUS = set("nav footer button select title".split())
+#: Their ids are often made from their own words.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Labelled pages to learn from, and passes over them.
 LABELLED_PAGES, PASSES = 400, 40
 #: While learning, words outside the labelled run count this many times, and words within it as
@@ -98,22 +107,48 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     return weights
 
 
+def ends(pieces: list[tuple[str, str]]) -> dict[int, int]:
+    """Where each element that ends does so: the place of its start tag and the one after its end tag."""
+    found, started = {}, {}
+    for i, (tag, _) in enumerate(pieces):
+        if tag[:1] == "/":
+            if own := started.get(tag[1:]):
+                found[own.pop()] = i + 1
+        elif tag:
+            started.setdefault(tag, []).append(i)
+    return found
+
+
+def is_left_out(tag: str, source: str) -> bool:
+    """Whether a start tag marks an element that is not main text."""
+    if tag in LEFT_OUT:
+        return True
+    if "=" not in source or tag in HEADINGS or tag in VOID:
+        return False
+    return any(not LEFT_OUT_NAMES.isdisjoint((m[1] or m[2] or m[3] or "").lower().split()) for m in CLASS.finditer(source))
+
+
 def content(pieces: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """The pieces without elements that hold no main text; an element that never ends stays."""
+    """The pieces without elements that hold no main text; an element that never ends stays.
+
+    So does one that encloses the page's only article (or else main) element or,
+    unless that stands apart from it, most of the page's words.
+    """
+    end_of = ends(pieces)
+    words = [0, *accumulate(0 if tag else len(text.split()) for tag, text in pieces)]
+    marked = [[i for i in end_of if pieces[i][0] == tag] for tag in ("article", "main")]
+    first = next((found[0] for found in marked if len(found) == 1), None)
     out, i = [], 0
     while i < len(pieces):
         tag, source = pieces[i]
-        if tag and tag[0] != "/" and tag not in VOID:
-            named = {w for m in CLASS.finditer(source) for w in re.split(r"[\s_-]+", m[1].lower())} if "=" in source else set()
-            if tag in LEFT_OUT or named & LEFT_OUT_NAMES:
-                depth, end = 1, i + 1
-                while depth and end < len(pieces):
-                    depth += (pieces[end][0] == tag) - (pieces[end][0] == "/" + tag)
-                    end += 1
-                if not depth:
-                    out.append(("hr", ""))
-                    i = end
-                    continue
+        if tag and tag[0] != "/" and (end := end_of.get(i)) and is_left_out(tag, source):
+            encloses = first is not None and i <= first < end
+            apart = first is not None and (end <= first or end_of[first] <= i)
+            most = not apart and tag not in MENUS and 2 * (words[end] - words[i]) > words[-1]
+            if not encloses and not most:
+                out.append(("hr", ""))
+                i = end
+                continue
         out.append(pieces[i])
         i += 1
     return out

@@ -31,6 +31,18 @@ def test_article_without_the_rest():
     assert main_text(page(f"<p>{long}</p><p>{long}</p>", labelled=False), weights) == f"{long.strip()}\n{long.strip()}"
 
 
+def test_names_that_only_resemble_a_menu_and_wrappers_stay():
+    text = "word " * 60
+    body = f'<h2 id="privacy-notice">Our privacy notice in short</h2><p class="share-price">It rose by two</p><p>{text}</p>'
+    expected = f"Our privacy notice in short\nIt rose by two\n{text.strip()}"
+    for start, end in (('<body class="no-sidebar">', "</body>"), ('<body class="sidebar">', "</body>"), ("<form method=post>", "</form>")):
+        for a, b in (("<article>", "</article>"), ("<div>", "</div>")):
+            assert main_text(f'{start}<nav>{"menu " * 9}</nav>{a}{body}{b}<div class="ad">Buy it</div>{end}', {}) == expected
+    assert main_text(f'<main><div class="social"><p>{text}</p></div></main>', {}) == text.strip()
+    assert main_text(f'<nav>{"menu " * 50}</nav><p>This page has moved away</p>', {}) == "This page has moved away"
+    assert main_text(f'<article><p>A short piece of news</p></article><div class="comments">{text}</div>', {}) == "A short piece of news"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "plain words", "x"), (4, "plain words", None), (5, "<p>" + "w " * 200_000, "x")]
     got = extract(spark.createDataFrame(rows, "page_id long, html string, text string"), {}).collect()

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from tabulon.llm import near_dedup
 from tabulon.llm.components import components
 from tabulon.llm.near_dedup import near_copies
 
@@ -45,6 +48,22 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+@pytest.mark.parametrize("block", [256, 7])
+def test_pairs_among_others_nearly_as_similar(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", block)
+    draw, rows = random.Random(3), []
+    for family in range(6):
+        passage = [f"f{family}w{i}" for i in range(260)]
+        for pair in range(15):
+            own = [f"p{family}.{pair}.{i}" for i in range(14)]
+            for one in range(2):
+                rows.append((len(rows), " ".join(passage + own + [f"x{family}.{pair}.{one}.{i}" for i in range(draw.choice([28, 29, 30]))])))
+    expected, _ = groups(rows, 1)
+    assert len(set(expected)) > 60
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies(docs, width=1).collect()} == dict(enumerate(expected))
+
+
 def test_repeated_rows_leave_one(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, None), (2, None)], "doc_id long, text string")
     got = near_copies(docs, width=2).collect()

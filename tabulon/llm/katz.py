@@ -185,8 +185,9 @@ def count_pairs(requests: DataFrame, stats: dict) -> DataFrame:
     """Total each pair and answer each block.
 
     `table` rows hold a bucket's bigrams, `split` rows its part of split contexts,
-    `answer` rows the counts of a block's pairs and the sums of contexts whose
-    pair was never seen.
+    `answer` rows the counts of a block's pairs, whether all pairs of their context
+    were seen more than RELIABLE times, and the sums of contexts whose pair was
+    never seen.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -206,12 +207,13 @@ def count_pairs(requests: DataFrame, stats: dict) -> DataFrame:
         shared = np.isin(known, np.unique(context[seen][parts]))
         rows = [("table", None, blocks.pack(pa.table({"context": context[seen], "word": word[seen], "count": totals[totals > 0]})))]
         rows.append(("split", None, blocks.pack(pa.table({"context": known[shared], "sums": list(sums[shared])}, schema=SUMS))))
+        reliable = np.append(~sums[:, 1:-1].any(1), False)  # the last is for buckets without contexts
         start = 0
         for block, own in zip(table.column("block").to_pylist(), asked):
             here = slice(start, start := start + own.num_rows)
             ask = (back[here] == 0) & ~split[here]
             found = [sums[i] if len(known) and known[i] == c else None for i, c in zip(at[here][ask], context[here][ask])]
-            rows.append(("answer", block, blocks.pack(pa.table({"count": back[here]})) + b"|SUMS|" + blocks.pack(pa.table({"context": context[here][ask], "sums": found}, schema=SUMS))))
+            rows.append(("answer", block, blocks.pack(pa.table({"count": back[here], "reliable": reliable[at[here]] & (back[here] > 0) & ~split[here]})) + b"|SUMS|" + blocks.pack(pa.table({"context": context[here][ask], "sums": found}, schema=SUMS))))
         n = len(rows)
         times = [int((totals == r).sum()) for r in range(1, RELIABLE + 2)]
         return pa.table({"kind": [r[0] for r in rows], "bucket": table.column("bucket")[:1].to_pylist() * n, "block": pa.array([r[1] for r in rows], pa.int64()), "data": pa.array([r[2] for r in rows], pa.binary()), "stats": pa.array([times, *[None] * (n - 1)], pa.list_(pa.int64()))}, schema=COUNTED)
@@ -226,11 +228,12 @@ COUNTED = pa.schema([("kind", pa.string()), ("bucket", pa.int32()), ("block", pa
 def backoff(sums: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(scale of seen pairs, weight of unseen words) by context from rows of `context_sums`.
 
-    If the discounts free nothing, one occurrence is added for the unseen words.
+    If the discounts free nothing, as all pairs were seen more than RELIABLE
+    times, one occurrence is added for the unseen words.
     """
     total, steps = sums[:, 0], np.arange(1, RELIABLE + 1)
     kept = total - (sums[:, 1:-1] * steps * (1 - factors[1:])).sum(1)
-    scale = np.where(total - kept > 1e-9 * total, 1.0, total / (total + 1))
+    scale = np.where(sums[:, 1:-1].any(1), 1.0, total / (total + 1))
     return scale, (1 - scale * kept / total) / np.maximum(1 - sums[:, -1], 1e-12)
 
 
@@ -282,7 +285,10 @@ def _scored(spark: SparkSession, picked: DataFrame, id_col: str) -> DataFrame:
         for bucket, data in zip(pairs_.column("bucket").to_pylist(), pairs_.column("data").to_pylist()):
             at = order[ends[bucket] : ends[bucket + 1]]
             counts, _, rest = data.partition(b"|SUMS|")
-            count[at] = blocks.unpack(counts).column("count").to_numpy()
+            known = blocks.unpack(counts)
+            count[at] = known.column("count").to_numpy()
+            full, total = at[known.column("reliable").to_numpy()], own.counts[own.context]
+            scales[full] = total[full] / (total[full] + 1)
             sums, unseen = blocks.unpack(rest).column("sums").to_pylist(), at[(count[at] == 0) & ~own.split[at]]
             some = np.array([s is not None for s in sums], bool)
             if some.any():

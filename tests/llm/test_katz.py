@@ -59,6 +59,17 @@ def test_scores_equal_a_plain_version(spark, monkeypatch, share):
         assert math.isclose(got[i].score, sum(math.log10(p(h, w)) for h, w in zip([None, *own], own)), rel_tol=1e-9), i
 
 
+def test_context_whose_pairs_are_all_frequent(spark, monkeypatch):
+    monkeypatch.setattr(katz, "SPLIT_SHARE", 1)
+    texts = ["left right"] * 10 + ["up down", "up up down", "left", "left left", "left up", "left down", "left new"]
+    docs = spark.createDataFrame([(i, t, i < 12) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    p, known = plain_model(texts[:12])
+    assert math.isclose(sum(p(b"left", w) for w in [*known, "?"]), 1, rel_tol=1e-9)
+    for r in katz.score_texts(docs, F.col("learn")).collect():
+        own = katz.words(texts[r.doc_id])
+        assert math.isclose(r.score, sum(math.log10(p(h, w)) for h, w in zip([None, *own], own)), rel_tol=1e-9), texts[r.doc_id]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert [r.n_known for r in katz.score_texts(docs, F.lit(False)).collect()] == [0, 0, 0]

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.llm.given_names import GIVEN
 from tabulon.session import ship_package
 
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![\w-])")
@@ -29,24 +30,22 @@ NUMBER = re.compile(
     r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})"
     r"|(?P<phone>\+\d{1,3}(?:[ ().-]{0,2}\d){6,12}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}))(?!\w)"
 )
-#: Given names by script and gender that mark a person's name when another capitalised word follows.
-GIVEN = {
-    ("latin", "f"): "Mary Anna Maria Emma Laura Sarah Julia Claire Elena Sophie Alice Carmen Linda Susan Karen Nancy Marie Camille Ingrid Petra".split(),
-    ("latin", "m"): "John James Peter Thomas Michael David Robert William Pierre Carlos Hans Paul George Richard Joseph Daniel Antonio Miguel Stefan Luc".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    ("cyrillic", "m"): "Иван Сергей Алексей Дмитрий Андрей Михаил Николай Павел".split(),
-}
-#: Given names that replace those above, of the same script and gender, none of them detected itself.
-REPLACING = {
-    ("latin", "f"): "Nora Ida Greta Lucia Vera Ines Flora Paula Agnes Irene Celia Astrid Helen Ruth Edith Rosa Noemi Lydia Thea Olivia".split(),
-    ("latin", "m"): "Oscar Hugo Felix Bruno Victor Leon Simon Arthur Martin Walter Edgar Ralph Emil Diego Oliver Henry Marcel Ivo Anton Lars".split(),
-    ("cyrillic", "f"): "Вера Нина Лидия Галина Раиса Юлия Полина Дарья".split(),
-    ("cyrillic", "m"): "Олег Игорь Борис Юрий Виктор Роман Максим Егор".split(),
-}
-_KIND = {name: kind for kind, names in GIVEN.items() for name in names}
-PERSON = re.compile(rf"\b({'|'.join(_KIND)})(\s+)([A-ZÀ-ÞА-Я][a-zà-ÿа-я]+)\b")
+_PLACE = {name: (kind, i) for kind, names in GIVEN.items() for i, name in enumerate(names)}
+_LETTERS = [chr(c) for c in (*range(0x41, 0x530), *range(0x1E00, 0x1F00))]
+_UPPER, _LOWER = "".join(filter(str.isupper, _LETTERS)), "".join(filter(str.islower, _LETTERS)) + "\u0300-\u036f"
+#: A capitalised word, also one such as O'Brien or McDonald.
+_CAPITAL = rf"[{_UPPER}](?:['’]?[{_UPPER}])?[{_LOWER}]+(?:['’]?[{_UPPER}][{_LOWER}]+)*(?![^\W_])"
+#: Words that link the parts of a name and stay, and capitalised words that end one.
+PARTICLES = set("de del della der den di da do dos das du des la las los le van von vom zu zur zum ter ten af av el al bin ibn bint ben y".split())
+_LINK = rf"(?:(?:{'|'.join(sorted(PARTICLES))})[^\S\r\n]+|[dl]['’]|[ae]l-)*(?!(?:The|And|Or|Of|In|On|At|By|For|From|With|To|Is|Was|Has|Had|But|Who|Und|Et|И)\b)"
+_FAMILY = rf"(?:[{_UPPER}]\.\s?)*{_LINK}{{}}(?:-{_CAPITAL})*"
+#: A capitalised word, and the rest of the name if it is a given name.
+PERSON = re.compile(
+    rf"(?<![^\W_])({_CAPITAL})(?=((?:-{_CAPITAL})*\s+{_FAMILY.format(rf'(?:{_CAPITAL}|[{_UPPER}]{{2,}}(?![^\W_]))')}(?:[^\S\r\n]+{_FAMILY.format(_CAPITAL)})*))"
+)
+NAME_WORD = re.compile(rf"(?<![^\W_])(?:{_CAPITAL}|[{_UPPER}]+(?![^\W_]))")
 #: Characters that stand in for one another.
-CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "áàâäãåéèêëíìîïóòôöõøúùûü", "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕØÚÙÛÜ"]
 HEX = ["0123456789", "abcdef", "ABCDEF"]
 
 
@@ -132,6 +131,35 @@ def surrogate_number(order: Order, kind: str, text: str) -> str:
     return with_digits(text, plain[: len(plain) - len(national)] + reshaped(order, national, kind))
 
 
+def renamed(order: Order, word: str) -> str:
+    """The surrogate of one word of a name, the same wherever it stands; only given names become given names."""
+    if word in _PLACE:
+        kind, at = _PLACE[word]
+        return GIVEN[kind][order.next(at, len(GIVEN[kind]), "given" + "".join(kind))]
+    if len(word) > 1 and word.isupper():
+        return renamed(order, word.capitalize()).upper()
+    word = reshaped(order, word, "family")
+    while word in _PLACE:
+        word = reshaped(order, word, "family")
+    return word
+
+
+def persons(order: Order, text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Full names that start with a given name, and each of their words wherever else it stands in the text."""
+    known, done = set(), 0
+    plain = lambda word: word.capitalize() if word.isupper() else word
+    for m in PERSON.finditer(text):
+        if m.start() >= done and m[1] in _PLACE:
+            done, whole = m.end(2), m[1] + m[2]
+            stays = lambda w: w[0].lower() in PARTICLES and w.end() < len(whole)
+            known.update(plain(w[0]) for w in NAME_WORD.finditer(whole) if len(w[0]) > 1 and w[0].lower() not in PARTICLES)
+            yield m.start(), done, "person", NAME_WORD.sub(lambda w: w[0] if stays(w) else renamed(order, w[0]), whole)
+    if known:
+        for m in NAME_WORD.finditer(text):
+            if len(m[0]) > 1 and plain(m[0]) in known:
+                yield *m.span(), "person", renamed(order, m[0])
+
+
 def entities(order: Order, text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, surrogate) of everything found; matches may overlap."""
     if "@" in text:
@@ -149,16 +177,15 @@ def entities(order: Order, text: str) -> Iterator[tuple[int, int, str, str]]:
                 yield *m.span(group), "secret", value[:kept] + reshaped(order, value[kept:], "secret", shape)
         for m in NUMBER.finditer(text):
             yield *m.span(), m.lastgroup, surrogate_number(order, m.lastgroup, m[0])
-    for m in PERSON.finditer(text):
-        names, new = GIVEN[_KIND[m[1]]], REPLACING[_KIND[m[1]]]
-        given = new[order.next(names.index(m[1]), len(names), "given" + "".join(_KIND[m[1]]))]
-        yield *m.span(), "person", given + m[2] + reshaped(order, m[3], "family")
+    yield from persons(order, text)
 
 
 def canonical(kind: str, value: str) -> str:
     """What two spellings of one entity have in common."""
     if kind == "ip":
         return ".".join(str(int(x)) for x in value.split("."))
+    if kind == "person":
+        return " ".join(value.split())
     plain = value if kind in ("secret", "email") else "".join(c for c in value if c.isalnum())
     return plain[-10:] if kind == "phone" else plain.lower() if kind == "email" else plain
 

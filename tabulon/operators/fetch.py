@@ -50,26 +50,35 @@ def fetch_files(
     wanted: DataFrame,
     remote_files: DataFrame,
     staging_dir: str,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Stage the served body of every wanted URL.
 
     wanted: url, relative_path (one row per URL).
     Returns url, relative_path, status (staged or error), reason, fetch_id,
-    n_bytes, staged_path.
+    n_bytes, staged_path.  With `known` (url, sha256, staged_path, n_bytes: files
+    staged before) each content of a URL has a staged file of its own, known ones
+    are not fetched again, and the result also has sha256.
     """
-    served = fetchlog.served_versions(remote_files).select(
-        F.col("file_url").alias("url"), "fetch_id", F.col("body_length").alias("served_length")
-    )
+    served = fetchlog.served_versions(remote_files, with_digest=known is not None)
+    served = served.withColumnRenamed("file_url", "url").drop("fetched_at", "body_length")
+    key = F.col("url") if known is None else F.concat_ws("#", "url", "sha256")
     plan = wanted.join(served, "url", "left").withColumn(
-        "staged_path", F.when(F.col("fetch_id").isNotNull(), staging.staged_path(staging_dir, F.col("url"), N.base_name(N.url_path("url"))))
+        "staged_path", F.when(F.col("fetch_id").isNotNull(), staging.staged_path(staging_dir, key, N.base_name(N.url_path("url"))))
     )
+    if known is not None:
+        before = known.select("url", "sha256", F.col("staged_path").alias("known_path"), F.col("n_bytes").alias("known_bytes"))
+        plan = plan.join(before, ["url", "sha256"], "left").withColumn("staged_path", F.coalesce("known_path", "staged_path")).drop("known_path")
+    else:
+        plan = plan.withColumn("known_bytes", F.lit(None).cast("long"))
     plan, _ = persist(plan)
-    ids, n_ids = persist(plan.filter(F.col("fetch_id").isNotNull()).select("fetch_id", "staged_path").dropDuplicates(["fetch_id", "staged_path"]))
+    missing = plan.filter(F.col("fetch_id").isNotNull() & F.col("known_bytes").isNull())
+    ids, n_ids = persist(missing.select("fetch_id", "staged_path").dropDuplicates(["fetch_id", "staged_path"]))
     body_rows = remote_files.select("fetch_id", "body")
     bodies = body_rows.join(F.broadcast(ids), "fetch_id") if n_ids <= BROADCAST_ROWS else body_rows.join(ids, "fetch_id")
     written = bodies.select("fetch_id", "staged_path", "body").mapInPandas(_write_bodies, _WRITE_SCHEMA)
     written = materialize(spark, written.dropDuplicates(["fetch_id", "staged_path"]), "fetch-written")
-    out = plan.join(written, ["fetch_id", "staged_path"], "left")
+    out = plan.join(written, ["fetch_id", "staged_path"], "left").withColumn("n_bytes", F.coalesce("known_bytes", "n_bytes"))
     ok = F.col("n_bytes").isNotNull()
     return out.select(
         "url",
@@ -81,4 +90,5 @@ def fetch_files(
         "fetch_id",
         F.when(ok, F.col("n_bytes")).alias("n_bytes"),
         F.when(ok, F.col("staged_path")).alias("staged_path"),
+        *([] if known is None else ["sha256"]),
     )

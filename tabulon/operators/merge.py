@@ -84,6 +84,11 @@ class MergeResult:
     def groups(self) -> list[str]:
         return sorted(self.group_columns)
 
+    def labels(self) -> dict[str, str]:
+        """The output label of every group."""
+        frame = self.spark.createDataFrame([(g,) for g in self.groups], "merge_group string")
+        return dict(frame.select("merge_group", N.group_label("merge_group")).collect())
+
     def _meta(self) -> DataFrame:
         meta = self.files.filter(F.col("status") == "read").select(
             F.col("file_key").alias(R.FILE_KEY), "source_file", "staged_from", "file_seq"

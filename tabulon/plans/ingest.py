@@ -26,6 +26,7 @@ from tabulon.operators.fetch import fetch_files
 from tabulon.session import materialize, persist, shared_dir
 from tabulon.sources import listings as L
 from tabulon.sources import manifest as M
+from tabulon.sources.journal import Journal
 
 STAGES = ["discover", "fetch", "unpack", "read"]
 OUTCOME_COLUMNS = ["run_key", "source_url", "source_file", "stage", "status", "reason"]
@@ -86,19 +87,27 @@ def stage_roots(
     staging_dir: str,
     extra_urls: DataFrame | None = None,
     max_depth: int = AR.DEFAULT_MAX_DEPTH,
+    journal: Journal | None = None,
+    skip_dictionaries: bool = False,
 ) -> Staged:
-    """Walk every root (url, kind), stage every file found (plus `extra_urls`: url) and unpack archives."""
+    """Walk every root (url, kind), stage every file found (plus `extra_urls`: url) and unpack archives.
+
+    With a journal, files it lists are not fetched again, and new ones are added to it.
+    """
     roots = roots.select("url", "kind").distinct()
     walks = L.walk_all(spark, listing_pages, roots)
     http, ftp, _ = walks
     walked = materialize(spark, L.discovered_files(http).unionByName(L.discovered_files(ftp)), "walked")
     folders = materialize(spark, http.folders.unionByName(ftp.folders), "folders")
-    kept, _ = source_files(roots.withColumn("run_key", F.lit("all")), walked, apply_name_rule=False)
+    kept, _ = source_files(roots.withColumn("run_key", F.lit("all")), walked, apply_name_rule=skip_dictionaries)
     wanted = kept.select("url", "relative_path")
     if extra_urls is not None:
         wanted = wanted.unionByName(extra_urls.select("url", N.base_name(N.url_path("url")).alias("relative_path")))
     wanted = wanted.groupBy("url").agg(F.min("relative_path").alias("relative_path"))
-    fetched = materialize(spark, fetch_files(spark, wanted, remote_files, staging_dir), "fetched")
+    known = journal.fetched() if journal else None
+    fetched = materialize(spark, fetch_files(spark, wanted, remote_files, staging_dir, known), "fetched")
+    if journal:
+        journal.record_fetched(fetched.filter(F.col("status") == "staged"))
     members = materialize(spark, AR.expand_archives(spark, AR.outer_archives(fetched), staging_dir, max_depth), "members")
     direct = roots.filter(F.col("kind") == "tabular").select("url")
     books = fetched.join(direct, "url").filter(

@@ -26,11 +26,6 @@ def _served(spark, tables_dir) -> MG.MergeResult:
     return served_views(_ws(spark, tables_dir))[1]
 
 
-def _labels(result: MG.MergeResult) -> dict[str, str]:
-    frame = result.spark.createDataFrame([(g,) for g in result.groups], "merge_group string")
-    return {r["merge_group"]: r["label"] for r in frame.select("merge_group", N.group_label("merge_group").alias("label")).collect()}
-
-
 def _lattice(types_col: str) -> F.Column:
     """Least common supertype of an array of type names (null < boolean < bigint < double < string)."""
     ranks = F.transform(
@@ -396,12 +391,9 @@ def _catalog_outputs(ws, fmt: str = S.CSV) -> DataFrame:
         res = ws.catalog_merge
         out_dir = ws.catalog_manifest_path.rsplit("/", 1)[0] + f"/outputs-{fmt}"
         tables = {g: res.table(g) for g in res.groups}
-        if res.read_files().count() <= 1:
+        if ws.catalog_manifest.count() <= 1:
             tables = {}
-        written = S.write_groups(ws.spark, tables, _labels(res), out_dir, fmt) if tables else None
-        return persist(written)[0] if written is not None else ws.spark.createDataFrame(
-            [], "merge_group string, label string, path string, n_rows long"
-        )
+        return persist(S.write_groups(ws.spark, tables, res.labels(), out_dir, fmt))[0]
 
     return ws._once(f"catalog_outputs_{fmt}", build)
 
@@ -419,7 +411,7 @@ def write_parquet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = ws.catalog_merge
     rows = []
     for r in out.select("merge_group", "path").collect():
-        schema = spark.read.parquet(r["path"]).schema
+        schema = S.read_output(spark, r["path"]).schema
         own = {k for k, _, _ in res.group_columns[r["merge_group"]]} | {"source_file", "merge_group"}
         for fld in schema.fields:
             if fld.name.lower() in own:
@@ -428,19 +420,18 @@ def write_parquet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines and header lines of every catalog group's CSV output, read back."""
+    """Data lines of every catalog group's CSV output and header lines of each of its files, read back."""
     ws = _ws(spark, tables_dir)
     out = _catalog_outputs(ws)
-    frames = []
-    for r in out.select("label", "path").distinct().collect():
+    lines = spark.createDataFrame([], "merge_group string, n_lines_written long")
+    headers = spark.createDataFrame([], "path string, n_header_lines int")
+    for r in out.select("path").distinct().collect():
         back = S.read_output(spark, r["path"])
-        frames.append(back.groupBy("merge_group").agg(F.count("*").alias("n_lines_written")))
-    if not frames:
-        return spark.createDataFrame([], "merge_group string, n_lines_written long, n_header_lines int")
-    lines = frames[0]
-    for f in frames[1:]:
-        lines = lines.unionByName(f)
-    return lines.select("merge_group", "n_lines_written", F.lit(1).alias("n_header_lines"))
+        lines = lines.unionByName(back.groupBy("merge_group").agg(F.count("*").alias("n_lines_written")))
+        headers = headers.unionByName(S.header_lines(spark, r["path"]).select(F.lit(r["path"]).alias("path"), "n_header_lines"))
+    return out.join(lines, "merge_group", "left").join(headers, "path").select(
+        "merge_group", F.coalesce("n_lines_written", F.lit(0)).alias("n_lines_written"), "n_header_lines"
+    )
 
 
 def rerun_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +439,7 @@ def rerun_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
     res = ws.catalog_merge
     tables = {g: res.table(g) for g in res.groups}
-    labels = _labels(res)
+    labels = res.labels()
     frames = []
     for mode in (S.OVERWRITE, S.APPEND):
         out_dir = ws.output_dir(f"rerun-{mode}")

@@ -49,8 +49,8 @@ class ManifestError(Exception):
 
 
 def save_manifest(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write the manifest as one UTF-8 CSV (with header) under the folder `path`."""
-    df.select(*COLUMNS).coalesce(1).write.mode(mode).option("header", True).option("escape", '"').option(
+    """Write the manifest as UTF-8 CSV files (each with a header) in the folder `path`."""
+    df.select(*COLUMNS).write.mode(mode).option("header", True).option("escape", '"').option(
         "ignoreLeadingWhiteSpace", False
     ).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path

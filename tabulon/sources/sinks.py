@@ -1,17 +1,27 @@
-"""Writing merged groups.
-
-Each output label gets its own folder `<out>/<label>/`, written by one Spark
-job (so it commits whole) with `overwrite` touching only the labels being
-written, or `append` adding part files next to the old ones.  CSV output is
-UTF-8 with commas, one header line per part file, quotes doubled, white space
-kept, null as an empty field and the empty string as `""`.  Appended parts
-carry their own header, so reading an output back goes through the
-layout-aware readers and aligns every part by column name.
+"""Writing merged groups as versioned outputs.
+
+An output is a folder `<out>/<label>/` with one subfolder per write and a small
+file `current.json` that names the subfolders in use.  A write goes to a new
+subfolder first and switches `current.json` last, so readers see the old output
+or the new one, never a part of one.  `overwrite` makes the new subfolder the only
+one in use, `append` adds it to those before, with its columns in the output's
+order and new ones at the end.  Subfolders that are no longer in use stay on disk:
+a reader may still be busy with them.  An output has one writer at a time.
+
+CSV output is UTF-8 with commas, one header line per part file, quotes doubled,
+white space kept, null as an empty field and the empty string as `""`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import json
+import operator
+import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import inference as I
@@ -22,6 +32,9 @@ CSV = "csv"
 PARQUET = "parquet"
 OVERWRITE = "overwrite"
 APPEND = "append"
+POINTER = "current.json"
+#: Stands for an empty field when CSV is read, so that `""` stays an empty string.
+_EMPTY_FIELD = "\u0000"
 
 
 def csv_writer(df: DataFrame, mode: str):
@@ -38,35 +51,52 @@ def csv_writer(df: DataFrame, mode: str):
     )
 
 
-# Output folders written by this process; only these may be replaced.
-_WRITTEN: set[str] = set()
+def current(path: str) -> dict | None:
+    """What an output consists of: format, columns and its writes (name, folder, rows of each group)."""
+    pointer = f"{path.rstrip('/')}/{POINTER}"
+    if not staging.exists(pointer):
+        return None
+    with staging.open_input(pointer) as file:
+        return json.loads(file.read())
+
 
+def _aligned(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The frame's columns in the order of `columns` (ignoring case), missing ones null, others at the end."""
+    own = {c.lower(): c for c in df.columns}
+    known = {c.lower() for c in columns}
+    first = [(R.qcol(own[c.lower()]) if c.lower() in own else F.lit(None).cast("string")).alias(c) for c in columns]
+    return df.select(*first, *[R.qcol(c) for c in df.columns if c.lower() not in known])
 
-def write_table(df: DataFrame, path: str, fmt: str = CSV, mode: str = OVERWRITE) -> str:
-    """Write one output folder as CSV or Parquet.
 
-    `overwrite` replaces a folder only if this process wrote it; an existing
-    folder from elsewhere is never removed (choose a new output folder).
+def write_table(df: DataFrame | dict[str, DataFrame], path: str, fmt: str = CSV, mode: str = OVERWRITE, name: str | None = None) -> dict[str, int]:
+    """Write one output and return the rows of each group, counted while writing.
+
+    `df` may be several groups that share the output.  A write that has a `name`
+    happens once: if the output already consists of or holds that write, nothing is
+    done.  Appending to an output of another format is an error.
     """
-    key = path.rstrip("/")
-    if mode == OVERWRITE and key not in _WRITTEN and _exists(key):
-        raise FileExistsError(f"{path} exists and was not written by this run; refusing to replace it")
-    _WRITTEN.add(key)
+    path, tables = path.rstrip("/"), df if isinstance(df, dict) else {"": df}
+    before = current(path)
+    if name and before and any(w["name"] == name for w in before["writes"]):
+        return next(w["rows"] for w in before["writes"] if w["name"] == name)
+    kept = before if mode == APPEND and before else {"format": fmt, "columns": [], "writes": []}
+    if kept["format"] != fmt:
+        raise ValueError(f"{path} holds {kept['format']}, so {fmt} cannot be appended")
+    seen = {g: Observation() for g in tables}
+    counted = [t.observe(seen[g], F.count(F.lit(1)).alias("rows")) for g, t in tables.items()]
+    whole = _aligned(stack_widened(counted), kept["columns"])
+    folder = f"write-{uuid.uuid4().hex}"
     if fmt == PARQUET:
-        df.write.mode(mode).parquet(path)
+        whole.write.parquet(f"{path}/{folder}")
     else:
-        csv_writer(df, mode).csv(path)
-    return path
-
+        csv_writer(whole, "errorifexists").csv(f"{path}/{folder}")
+    rows = {g: int(o.get["rows"]) for g, o in seen.items()}
+    after = {"format": fmt, "columns": whole.columns, "writes": [*kept["writes"], {"name": name or folder, "folder": folder, "rows": rows}]}
+    staging.write_bytes(f"{path}/{POINTER}", json.dumps(after, ensure_ascii=False, indent=1).encode())
+    return rows
 
-def _exists(path: str) -> bool:
-    import pyarrow.fs as pafs
-
-    fs, p = staging._fs(path)
-    return fs.get_file_info(p).type != pafs.FileType.NotFound
 
-
-def stack_widened(frames: list[DataFrame]) -> DataFrame:
+def stack_widened(frames: Sequence[DataFrame]) -> DataFrame:
     """Union frames by column name (ignoring case), widening conflicting types."""
     order, types, names = [], {}, {}
     for f in frames:
@@ -95,36 +125,59 @@ def write_groups(
     out_dir: str,
     fmt: str = CSV,
     mode: str = OVERWRITE,
+    names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Write every group under `out_dir/<label>/`; groups sharing a label share the folder.
+    """Write every group under `out_dir/<label>/`; groups sharing a label share the output.
 
-    Returns merge_group, label, path, n_rows (rows written for the group).
+    Other outputs in `out_dir` stay as they are.  `names` gives each label's write a
+    name (see `write_table`).  Returns merge_group, label, path, n_rows (rows written
+    for the group).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    by_label: dict[str, list[str]] = {}
+    by_label: dict[str, dict[str, DataFrame]] = {}
     for g in sorted(tables):
-        by_label.setdefault(labels[g], []).append(g)
-    rows, jobs = [], []
-    for label, groups in sorted(by_label.items()):
-        path = f"{out_dir.rstrip('/')}/{label}"
-        jobs.append((stack_widened([tables[g] for g in groups]), path))
-        for g in groups:
-            rows.append((g, label, path))
+        by_label.setdefault(labels[g], {})[g] = tables[g]
+    paths = {label: f"{out_dir.rstrip('/')}/{label}" for label in by_label}
     # One Spark job per label; independent labels are submitted side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(jobs)))) as pool:
-        for fut in [pool.submit(write_table, frame, path, fmt, mode) for frame, path in jobs]:
-            fut.result()
-    paths = spark.createDataFrame(rows, "merge_group string, label string, path string")
-    counts = None
-    for g, t in tables.items():
-        c = t.groupBy().count().select(F.lit(g).alias("merge_group"), F.col("count").alias("n_rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return paths.join(counts, "merge_group")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        jobs = {label: pool.submit(write_table, own, paths[label], fmt, mode, (names or {}).get(label)) for label, own in by_label.items()}
+        rows = [(g, label, paths[label], n) for label, job in jobs.items() for g, n in job.result().items()]
+    return spark.createDataFrame(rows, "merge_group string, label string, path string, n_rows long")
+
+
+def _csv_rows(spark: SparkSession, path: str, found: dict, header: bool) -> DataFrame:
+    # Later writes only add columns at the end, so one scan reads them all.
+    return (
+        spark.read.schema(", ".join("`" + c.replace("`", "``") + "` string" for c in found["columns"]))
+        .option("header", header)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _EMPTY_FIELD)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv([f"{path.rstrip('/')}/{w['folder']}" for w in found["writes"]])
+    )
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Read an output back: Parquet with its types, CSV as text."""
+    found = current(path)
+    if found is None:
+        raise FileNotFoundError(f"no output in {path}")
+    if found["format"] == PARQUET:
+        return stack_widened([spark.read.parquet(f"{path.rstrip('/')}/{w['folder']}") for w in found["writes"]])
+    return _csv_rows(spark, path, found, header=True)
+
+
+def header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The most lines (n_header_lines) in one file of a CSV output that hold the column names."""
+    found = current(path)
+    rows = _csv_rows(spark, path, found, header=False)
+    named = functools.reduce(operator.and_, [R.qcol(c).eqNullSafe(c) | R.qcol(c).isNull() for c in found["columns"]]) & R.qcol(found["columns"][0]).isNotNull()
+    return rows.filter(named).groupBy("_metadata.file_path").count().agg(F.coalesce(F.max("count"), F.lit(0)).cast("int").alias("n_header_lines"))
 
 
 def list_parts(path: str, suffix: str = ".csv") -> list[str]:
-    """Part files of one output folder (hidden and marker files skipped)."""
+    """Part files of one folder (hidden and marker files skipped)."""
     import pyarrow.fs as pafs
 
     fs, p = staging._fs(path)
@@ -135,22 +188,3 @@ def list_parts(path: str, suffix: str = ".csv") -> list[str]:
         for i in infos
         if i.type == pafs.FileType.File and i.base_name.endswith(suffix) and not i.base_name.startswith(("_", "."))
     )
-
-
-def read_output(spark: SparkSession, path: str, fmt: str = CSV) -> DataFrame:
-    """Read one output folder back: Parquet with merged schemas, CSV part by part aligned by name.
-
-    Part headers are sniffed on executors with the known comma dialect;
-    parts sharing a header are one scan.
-    """
-    if fmt == PARQUET:
-        return spark.read.option("mergeSchema", True).parquet(path)
-    from tabulon.operators.sniff import sniff_files
-
-    parts = list_parts(path)
-    if not parts:
-        raise FileNotFoundError(f"no CSV part in {path}")
-    listing = spark.createDataFrame([(p, "") for p in parts], "staged_path string, merge_group string")
-    sniffed = sniff_files(listing, delimiter=",").filter(F.col("file_size") > 0)
-    scans = R.csv_parts(spark, sniffed)
-    return stack_widened([s.df.drop(R.FILE_KEY, R.ROW_ID, R.BLOCK) for s in scans])

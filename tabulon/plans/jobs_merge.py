@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -153,10 +155,15 @@ def type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unified_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog group stacked under the union of columns, summarised per group."""
-    u = _catalog(spark, tables_dir).unified()
-    return u.groupBy("merge_group").agg(
-        F.count("*").alias("n_rows"), F.count(F.when(F.col("source_file").isNull(), 1)).alias("n_null_source")
-    )
+    res = _catalog(spark, tables_dir)
+    counted = res.unified().groupBy("merge_group").agg(F.count("*").alias("n_rows"), F.count_if(F.col("source_file").isNull()).alias("n_null_source"))
+    return _every_group(res, counted)
+
+
+def _every_group(res: MG.MergeResult, counted: DataFrame) -> DataFrame:
+    """Counts (merge_group first) of every group, 0 for groups without rows."""
+    groups = res.spark.createDataFrame([(g,) for g in res.groups], "merge_group string")
+    return groups.join(counted, "merge_group", "left").fillna(0)
 
 
 def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,94 +301,7 @@ def layout_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- runs
-
-
-def _stats(ws) -> DataFrame:
-    """Per staged file (all runs): status, n_rows, n_columns."""
-    _, merge = served_views(ws)
-    return merge.files.select("staged_path", F.col("status").alias("read_status"), "n_rows", "n_columns", "reason")
-
-
-def _run_rows(ws, sources: DataFrame, max_depth: int = 20) -> DataFrame:
-    man = IG.run_manifest(ws.staged, sources, max_depth).filter(~N.is_dictionary_name("file_name"))
-    man = man.withColumn("merge_group", N.merge_group_key("file_name", "default_group"))
-    return man.join(_stats(ws), "staged_path", "left")
-
-
-def _request_runs(ws, only_merge: bool = True) -> list[tuple[int, DataFrame]]:
-    """(depth, sources) per distinct depth limit of the run requests."""
-    r = ws.requests.withColumn("depth", F.coalesce("max_zip_depth", F.lit(20)))
-    if only_merge:
-        r = r.filter(F.col("merge"))
-    depths = sorted({row["depth"] for row in r.select("depth").distinct().collect()})
-    out = []
-    for d in depths:
-        src = r.filter(F.col("depth") == d).select(F.col("run_id").cast("string").alias("run_key"), "url", "kind")
-        out.append((d, src))
-    return out
-
-
-def _per_file_result(rows: DataFrame, keys: list[str]) -> DataFrame:
-    read = rows.filter(F.col("read_status") == "read").dropDuplicates(keys + ["staged_path"])
-    return read.groupBy(*keys).agg(F.sum("n_rows").cast("long").alias("n_rows"), F.max("n_columns").cast("int").alias("n_columns"))
-
-
-def ingest_and_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and columns each file contributed, for every requested run that merges."""
-    ws = _ws(spark, tables_dir)
-    parts = [_run_rows(ws, src, d) for d, src in _request_runs(ws)]
-    if not parts:
-        return spark.createDataFrame([], "merge_group string, source_file string, n_rows long, n_columns int")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return _per_file_result(rows, ["merge_group", "source_file"])
-
-
-def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per group and file of every resumed run, equal to one uninterrupted run."""
-    ws = _ws(spark, tables_dir)
-    r = ws.requests.filter(F.col("resumes_run_id").isNotNull() & F.col("merge")).withColumn(
-        "depth", F.coalesce("max_zip_depth", F.lit(20))
-    )
-    depths = sorted({row["depth"] for row in r.select("depth").distinct().collect()})
-    out = None
-    for d in depths:
-        src = r.filter(F.col("depth") == d).select(F.col("run_id").cast("string").alias("run_key"), "url", "kind")
-        rows = _run_rows(ws, src, d)
-        res = _per_file_result(rows, ["run_key", "merge_group", "source_file"])
-        out = res if out is None else out.unionByName(res)
-    if out is None:
-        return spark.createDataFrame([], "run_id long, merge_group string, source_file string, n_rows long")
-    return out.select(F.col("run_key").cast("long").alias("run_id"), "merge_group", "source_file", "n_rows")
-
-
-def merge_from_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge of the saved catalog manifest alone: rows and columns per group and file."""
-    ws = _ws(spark, tables_dir)
-    _catalog_outputs(ws)
-    return _per_file_result(ws.catalog_merge.read_files().withColumnRenamed("status", "read_status"), ["merge_group", "source_file"])
-
-
-def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every catalog source by dataset: data sources ingested and merged, dictionaries only fetched."""
-    ws = _ws(spark, tables_dir)
-    data = ws.catalog.filter(is_data_role("role")).select(F.col("dataset").alias("run_key"), "url", "kind").distinct()
-    rows = _run_rows(ws, data)
-    merged = rows.groupBy(F.col("run_key").alias("dataset"), "source_url", "source_file").agg(
-        F.first("merge_group").alias("merge_group"),
-        F.sum(F.when(F.col("read_status") == "read", F.col("n_rows")).otherwise(0)).cast("long").alias("merged_rows"),
-    )
-    dic = ws.catalog.filter(F.col("role") == "dicionario").filter(F.col("kind") != "rejected")
-    fetched = dic.join(ws.staged.fetched.filter(F.col("status") == "staged").select("url"), "url").select(
-        "dataset",
-        F.col("url").alias("source_url"),
-        N.base_name(N.url_path("url")).alias("source_file"),
-        F.lit(None).cast("string").alias("merge_group"),
-        F.lit(0).cast("long").alias("merged_rows"),
-    )
-    return merged.unionByName(fetched).dropDuplicates(["dataset", "source_url", "source_file"])
+# ---------------------------------------------------------------- outputs
 
 
 def _catalog_outputs(ws, fmt: str = S.CSV) -> DataFrame:
@@ -448,10 +368,9 @@ def rerun_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
         for label in sorted(set(labels.values())):
             back = S.read_output(spark, f"{out_dir}/{label}")
             frames.append(back.groupBy("merge_group").agg(F.count("*").alias("rows_after_second")).withColumn("write_mode", F.lit(mode)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("write_mode", "merge_group", "rows_after_second")
+    out = functools.reduce(DataFrame.unionByName, frames)
+    modes = [_every_group(res, out.filter(F.col("write_mode") == m).drop("write_mode")).withColumn("write_mode", F.lit(m)) for m in (S.OVERWRITE, S.APPEND)]
+    return modes[0].unionByName(modes[1]).select("write_mode", "merge_group", "rows_after_second")
 
 
 def append_output(spark: SparkSession, tables_dir: str) -> DataFrame:

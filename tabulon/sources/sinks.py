@@ -91,11 +91,35 @@ def write_table(df: DataFrame | dict[str, DataFrame], path: str, fmt: str = CSV,
     else:
         csv_writer(whole, "errorifexists").csv(f"{path}/{folder}")
     rows = {g: int(o.get["rows"]) for g, o in seen.items()}
-    after = {"format": fmt, "columns": whole.columns, "writes": [*kept["writes"], {"name": name or folder, "folder": folder, "rows": rows}]}
-    staging.write_bytes(f"{path}/{POINTER}", json.dumps(after, ensure_ascii=False, indent=1).encode())
+    _switch(path, fmt, whole.columns, [*kept["writes"], {"name": name or folder, "folder": folder, "rows": rows}])
     return rows
 
 
+def _switch(path: str, fmt: str, columns: list[str], writes: list[dict]) -> None:
+    pointer = {"format": fmt, "columns": columns, "writes": writes}
+    staging.write_bytes(f"{path}/{POINTER}", json.dumps(pointer, ensure_ascii=False, indent=1).encode())
+
+
+def replace_sources(df: DataFrame | None, source_col: str, path: str, rows: dict[str, int]) -> int:
+    """Put new rows of some sources in the place of their old ones; return the rows of the whole output.
+
+    `rows` names every source that is replaced and counts its new rows in `df` (text
+    columns and `source_col`).  What the CSV output holds of other sources is neither
+    read nor written.  A source without rows leaves the output.
+    """
+    path, before = path.rstrip("/"), current(path) or {"columns": [], "writes": []}
+    columns, writes = before["columns"], [w for w in before["writes"] if w["name"] not in rows]
+    if df is not None and any(rows.values()):
+        folder, key = f"write-{uuid.uuid4().hex}", "_source_key"
+        whole = _aligned(df.drop(source_col), columns)
+        columns = whole.columns
+        keyed = _aligned(df.withColumn(key, F.sha1(F.encode(source_col, "UTF-8"))).drop(source_col), columns)
+        csv_writer(keyed, "errorifexists").partitionBy(key).csv(f"{path}/{folder}")
+        writes += [{"name": s, "folder": f"{folder}/{key}={staging.key_hash(s)}", "rows": {"": n}} for s, n in rows.items() if n]
+    _switch(path, CSV, columns, writes)
+    return sum(n for w in writes for n in w["rows"].values())
+
+
 def stack_widened(frames: Sequence[DataFrame]) -> DataFrame:
     """Union frames by column name (ignoring case), widening conflicting types."""
     order, types, names = [], {}, {}
@@ -146,8 +170,11 @@ def write_groups(
 
 def _csv_rows(spark: SparkSession, path: str, found: dict, header: bool) -> DataFrame:
     # Later writes only add columns at the end, so one scan reads them all.
+    schema = ", ".join("`" + c.replace("`", "``") + "` string" for c in found["columns"])
+    if not found["writes"]:
+        return spark.createDataFrame([], schema)
     return (
-        spark.read.schema(", ".join("`" + c.replace("`", "``") + "` string" for c in found["columns"]))
+        spark.read.schema(schema)
         .option("header", header)
         .option("escape", '"')
         .option("multiLine", True)

@@ -45,7 +45,7 @@ def outputs(spark, result):
 
 
 def test_run_from_url_to_outputs(spark, whole):
-    assert {(r.merge_group, r.source_file): (r.n_rows, r.n_columns) for r in whole.files.collect()} == {
+    assert {(r.merge_group, r.source_file): (r.n_rows, r.n_columns) for r in runs.file_rows(whole.files).collect()} == {
         ("GRP", "a_GRP.csv"): (2, 2), ("GRP", "b_GRP.csv"): (1, 3), ("DET", "c_DET.zip::t.csv"): (1, 2),
     }
     assert {(r.source_file, r.stage, r.status) for r in whole.outcomes.collect()} == {

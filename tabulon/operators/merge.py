@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import names as N
 from tabulon.operators import inference as I
 from tabulon.operators.sniff import sniff_files
+from tabulon.operators.split import split_large
 from tabulon.session import materialize
 from tabulon.sources import manifest as M
 from tabulon.sources import readers as R
@@ -229,7 +230,7 @@ def merge_files(
     )
     status = materialize(spark, status, "merge-files")
     ok_csv = status.filter((F.col("status") == "read") & (F.col("format") == "csv"))
-    parts = R.csv_parts(spark, ok_csv, multi_line)
+    parts = R.csv_parts(spark, split_large(spark, ok_csv), multi_line)
     ok_books = status.filter((F.col("status") == "read") & (F.col("format") != "csv")).select("staged_path")
     parts += R.workbook_parts(spark, cells.join(ok_books, "staged_path", "left_semi"))
     long = _long_cells(parts)

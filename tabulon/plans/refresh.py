@@ -42,7 +42,10 @@ def staged_manifest(spark: SparkSession, fetched: DataFrame, staging_dir: str) -
         "staged_path", F.col("name").alias("relative_path"), F.col("name").alias("file_name"), F.col("url").alias("source_url"),
         F.col("name").alias("source_file"), F.col("group").alias("default_group"), F.lit(M.LISTED).alias("origin_kind"),
     )
-    members = AR.expand_archives(spark, AR.outer_archives(fetched), staging_dir).filter("outcome = 'staged'")
+    archives = AR.outer_archives(fetched)
+    if archives.isEmpty():
+        return plain
+    members = AR.expand_archives(spark, archives, staging_dir).filter("outcome = 'staged'")
     return plain.unionByName(members.select(*[c for c in M.COLUMNS if c != "origin_kind"], F.lit(M.ARCHIVE_MEMBER).alias("origin_kind")))
 
 

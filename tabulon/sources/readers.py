@@ -107,6 +107,8 @@ def read_csv_layout(
 ) -> DataFrame:
     """One scan of CSV files sharing a layout; columns FILE_KEY, ROW_ID, BLOCK, c0..cN."""
     width = len(header)
+    # Pieces of a split file are named after the byte at which they start.
+    piece_start = F.regexp_extract("_metadata.file_path", r"-([0-9]+)\.[^./]+$", 1)
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     df = (
         spark.read.schema(schema)
@@ -125,7 +127,7 @@ def read_csv_layout(
     return df.select(
         file_key(F.col("_metadata.file_path")).alias(FILE_KEY),
         F.monotonically_increasing_id().alias(ROW_ID),
-        F.col("_metadata.file_block_start").alias(BLOCK),
+        (F.col("_metadata.file_block_start") + F.coalesce(piece_start.try_cast("long"), F.lit(0))).alias(BLOCK),
         *[F.col(f"c{i}") for i in range(width)],
     )
 

@@ -131,7 +131,7 @@ def stack_widened(frames: Sequence[DataFrame]) -> DataFrame:
                 names[k] = fld.name
                 types[k] = []
             types[k].append(fld.dataType.simpleString())
-    final = {k: I.supertype([t if t != "void" else I.NULL for t in ts]) for k, ts in types.items()}
+    final = {k: ts[0] if len(set(ts)) == 1 and ts[0] != "void" else I.supertype([t if t != "void" else I.NULL for t in ts]) for k, ts in types.items()}
     final = {k: (I.STRING if t == I.NULL else t) for k, t in final.items()}
     out = None
     for f in frames:

@@ -7,7 +7,7 @@ every cell is true or false in any case; else string.  A column with no
 non-null cell is string.  Codes with leading zeros and decimal commas stay text.
 
 Counters are computed per (group, file, column) by one aggregation over the
-cells in long format, with partial aggregation before the shuffle, so a hot
+rows, a state per column, with partial aggregation before the shuffle, so a hot
 group or file costs one partial row per task.  Group types roll up from the
 file counters.
 """
@@ -71,17 +71,18 @@ def cast_text(value: Column, to: str) -> Column:
     return value
 
 
-def file_column_counters(long_cells: DataFrame) -> DataFrame:
-    """long_cells: merge_group, file_key, column_key, value -> counters per (group, file, column)."""
-    return long_cells.select("merge_group", "file_key", "column_key", *cell_counters(F.col("value"))).groupBy(
-        "merge_group", "file_key", "column_key"
-    ).agg(
-        F.count("*").alias("n_cells"),
-        F.sum("non_null").alias("non_null"),
-        F.sum("is_int").alias("n_int"),
-        F.sum("is_num").alias("n_num"),
-        F.sum("is_bool").alias("n_bool"),
-    )
+def file_column_counters(rows: DataFrame, columns: list[str], file_key: str) -> DataFrame:
+    """Counters of every file and column, aggregated side by side without a row per cell.
+
+    `columns` are text columns of `rows`; the result has file_key, column_key (lower
+    case), n_cells, non_null, n_int, n_num and n_bool.
+    """
+    names = ["non_null", "n_int", "n_num", "n_bool"]
+    states = [F.struct(*[F.sum(c).alias(n) for c, n in zip(cell_counters(F.col("`" + c.replace("`", "``") + "`")), names)]).alias(f"state{i}") for i, c in enumerate(columns)]
+    per_file = rows.groupBy(F.col(file_key).alias("file_key")).agg(F.count("*").alias("n_cells"), *states)
+    keys = F.array(*[F.lit(c.lower()) for c in columns])
+    turned = per_file.unpivot(["file_key", "n_cells"], [f"state{i}" for i in range(len(columns))], "state", "counts")
+    return turned.select("file_key", F.get(keys, F.substring("state", 6, 9).cast("int")).alias("column_key"), "n_cells", *[f"counts.{n}" for n in names])
 
 
 def group_types(file_counters: DataFrame) -> DataFrame:

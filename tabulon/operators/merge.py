@@ -7,8 +7,8 @@ Plan of a merge:
 2. Staged files are checked on executors; CSVs are sniffed, workbooks parsed.
    Files that fail get an error outcome here and contribute no row at all.
 3. CSV files are scanned once per (group, layout) by Spark's CSV reader.
-4. One aggregation over all cells in long form yields per-file and per-group
-   type counters; the group types follow the inference rule.
+4. One aggregation per scan, with a state per column, yields per-file and
+   per-group type counters; the group types follow the inference rule.
 5. Each group's table is the union of its layout scans, columns aligned by
    name ignoring case (first-seen spelling and order), cast to the group
    types, with `source_file` and `merge_group` appended.
@@ -33,6 +33,7 @@ from tabulon.sources import manifest as M
 from tabulon.sources import readers as R
 
 PROVENANCE = ["source_file", "merge_group"]
+_TECHNICAL = [R.FILE_KEY, R.ROW_ID, R.BLOCK, "staged_from", "file_seq"]
 BROADCAST_FILES = 2_000_000
 
 
@@ -102,10 +103,28 @@ class MergeResult:
 
     def table(self, group: str) -> DataFrame:
         """Typed rows of a group: data columns, then source_file and merge_group."""
-        return self._build(group, typed=True).drop(R.FILE_KEY, R.ROW_ID, R.BLOCK, "staged_from", "file_seq")
+        return self._build(group, typed=True).drop(*_TECHNICAL)
 
-    def _build(self, group: str, typed: bool) -> DataFrame:
-        cols = self.group_columns[group]
+    def outputs(self, typed: bool) -> dict[str, DataFrame]:
+        """The rows of every group as they are written: text as it was read, or typed.
+
+        Groups that share a label get one type for each column they share, so no value
+        is cast twice.
+        """
+        if not typed:
+            return {g: self.text(g).drop(*_TECHNICAL) for g in self.groups}
+        labels = self.labels()
+        return {g: self._build(g, True, self._shared_types([o for o in self.groups if labels[o] == labels[g]])).drop(*_TECHNICAL) for g in self.groups}
+
+    def _shared_types(self, groups: list[str]) -> dict[str, str]:
+        """The type that can hold each column of some groups, by its key."""
+        types: dict[str, list[str]] = {}
+        for key, _, typ in (c for g in groups for c in self.group_columns[g]):
+            types.setdefault(key, []).append(typ)
+        return {key: I.supertype(found) for key, found in types.items()}
+
+    def _build(self, group: str, typed: bool, types: dict[str, str] | None = None) -> DataFrame:
+        cols = [(key, name, (types or {}).get(key, typ)) for key, name, typ in self.group_columns[group]]
         meta = self._meta()
         n_files = meta.count() if not hasattr(self, "_n_files") else self._n_files
         self._n_files = n_files
@@ -147,25 +166,20 @@ class MergeResult:
         return self.files.filter(F.col("status") == "read")
 
     def unified(self, typed: bool = True) -> DataFrame:
-        """Every group stacked by column name (ignoring case), types widened."""
-        order: list[tuple[str, str]] = []
-        types: dict[str, list[str]] = {}
-        for g in self.groups:
-            for key, name, typ in self.group_columns[g]:
-                if key not in types:
-                    order.append((key, name))
-                    types[key] = []
-                types[key].append(typ if typed else I.STRING)
-        final = {k: I.supertype(v) for k, v in types.items()}
+        """Every group stacked by column name (ignoring case), types widened.
+
+        The final types are settled first, so text is cast once: a number stays as it
+        is written where another group's column of the same name is text.
+        """
+        final = self._shared_types(self.groups) if typed else {}
+        names: dict[str, str] = {}
+        for key, name, _ in (c for g in self.groups for c in self.group_columns[g]):
+            names.setdefault(key, name)
         out = None
         for g in self.groups:
-            t = self.table(g) if typed else self.text(g).drop(R.FILE_KEY, R.ROW_ID, R.BLOCK, "staged_from", "file_seq")
-            present = {k for k, _, _ in self.group_columns[g]}
-            own = {k: n for k, n, _ in self.group_columns[g]}
-            sel = [
-                (R.qcol(own[k]).cast(final[k]) if k in present else F.lit(None).cast(final[k])).alias(n) for k, n in order
-            ]
-            df = t.select(*sel, "source_file", "merge_group")
+            rows, own = self._build(g, typed, final).drop(*_TECHNICAL), {k: n for k, n, _ in self.group_columns[g]}
+            cells = [(R.qcol(own[k]) if k in own else F.lit(None).cast(final.get(k, I.STRING))).alias(n) for k, n in names.items()]
+            df = rows.select(*cells, "source_file", "merge_group")
             out = df if out is None else out.unionByName(df)
         return out
 
@@ -233,11 +247,13 @@ def merge_files(
     parts = R.csv_parts(spark, split_large(spark, ok_csv), multi_line)
     ok_books = status.filter((F.col("status") == "read") & (F.col("format") != "csv")).select("staged_path")
     parts += R.workbook_parts(spark, cells.join(ok_books, "staged_path", "left_semi"))
-    long = _long_cells(parts)
-    if long is None:
-        counters = spark.createDataFrame([], "merge_group string, file_key string, column_key string, n_cells long, non_null long, n_int long, n_num long, n_bool long")
-    else:
-        counters = materialize(spark, I.file_column_counters(long), "type-counters")
+    counters = spark.createDataFrame([], "merge_group string, file_key string, column_key string, n_cells long, non_null long, n_int long, n_num long, n_bool long")
+    for part in parts:
+        if names := [c for c in part.columns if c.lower() not in PROVENANCE]:
+            counters = counters.unionByName(I.file_column_counters(part.df, names, R.FILE_KEY).withColumn("merge_group", F.lit(part.group)))
+    # A file that was split has one part per piece.
+    sums = [F.sum(c).alias(c) for c in ("n_cells", "non_null", "n_int", "n_num", "n_bool")]
+    counters = materialize(spark, counters.groupBy("merge_group", "file_key", "column_key").agg(*sums), "type-counters")
     per_file = counters.groupBy("file_key").agg(
         F.max("n_cells").alias("n_rows"), (F.sum("n_cells") - F.sum("non_null")).alias("n_null_cells")
     )

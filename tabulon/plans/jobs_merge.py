@@ -310,7 +310,7 @@ def _catalog_outputs(ws, fmt: str = S.CSV) -> DataFrame:
     def build():
         res = ws.catalog_merge
         out_dir = ws.catalog_manifest_path.rsplit("/", 1)[0] + f"/outputs-{fmt}"
-        tables = {g: res.table(g) for g in res.groups}
+        tables = res.outputs(typed=fmt == S.PARQUET)
         if ws.catalog_manifest.count() <= 1:
             tables = {}
         return persist(S.write_groups(ws.spark, tables, res.labels(), out_dir, fmt))[0]
@@ -358,7 +358,7 @@ def rerun_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per group after writing the same catalog merge twice, under overwrite and under append."""
     ws = _ws(spark, tables_dir)
     res = ws.catalog_merge
-    tables = {g: res.table(g) for g in res.groups}
+    tables = res.outputs(typed=False)
     labels = res.labels()
     frames = []
     for mode in (S.OVERWRITE, S.APPEND):

@@ -90,6 +90,18 @@ def _no_trailing_slash(c) -> F.Column:
     return F.regexp_replace(c, "/$", "")
 
 
+def pages_under(pages: DataFrame, roots: DataFrame) -> DataFrame:
+    """(page_url, root_url): every root that a page lies under.
+
+    A page's parent folders are compared with the roots for equality, so the work
+    does not grow with the number of roots times pages.
+    """
+    parts = F.split(with_slash(F.col("page_url")), "/")
+    folders = F.transform(F.sequence(F.lit(3), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
+    parents = pages.select("page_url").distinct().filter(F.size(parts) > 3).select("page_url", F.explode(folders).alias("folder"))
+    return parents.join(roots.select("root_url", with_slash(F.col("root_url")).alias("folder")).distinct(), "folder").drop("folder")
+
+
 def scope_links(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Links of pages under each root that stay on the page's authority and under the root path.
 
@@ -97,11 +109,7 @@ def scope_links(links: DataFrame, roots: DataFrame) -> DataFrame:
     and paths outside the root by whole segments.  relative_path is the path
     under the root, `.` for the root itself.
     """
-    r = roots.select(
-        "root_url",
-        _no_trailing_slash(N.url_path("root_url")).alias("root_path"),
-    )
-    joined = links.join(F.broadcast(r), F.col("page_url").startswith(F.col("root_url")))
+    joined = links.join(pages_under(links, roots), "page_url").withColumn("root_path", _no_trailing_slash(N.url_path("root_url")))
     href = F.col("href")
     path = _no_trailing_slash(N.url_path("resolved_url"))
     kept = joined.filter(
@@ -268,8 +276,7 @@ def crawl_ftp(spark, listing_pages: DataFrame, roots: DataFrame) -> Walk:
     )
     from tabulon.session import materialize
 
-    r = roots.select("root_url")
-    scoped = materialize(spark, typed.join(F.broadcast(r), F.col("page_url").startswith(F.col("root_url"))), "ftp-entries")
+    scoped = materialize(spark, typed.join(pages_under(typed, roots), "page_url"), "ftp-entries")
     edges = scoped.filter("is_dir").select("root_url", "page_url", "child_url")
     start = roots.select("root_url", with_slash(F.col("root_url")).alias("folder_url"))
     levels = _bfs(spark, start, edges)

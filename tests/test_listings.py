@@ -61,3 +61,13 @@ def test_ftp_listing(spark):
     assert files == {root + "A.csv": "A.csv", "ftp://f.test/pub/sub/b%20c.CSV": "sub/b%20c.CSV"}
     folders = {r["folder_url"]: r["has_page"] for r in walk.folders.collect()}
     assert folders == {root: True, root + "sub/": True, root + "sub/empty/": False}
+
+
+def test_pages_find_their_roots_by_equality(spark):
+    pages = spark.createDataFrame([("https://h/a/b/",), ("https://h/ab/",), ("ftp://h/a/",), ("odd",)], "page_url string")
+    roots = spark.createDataFrame([("https://h/a",), ("https://h/a/b/",), ("https://h",), ("ftp://h/a/",)], "root_url string")
+    found = L.pages_under(pages, roots)
+    assert {tuple(r) for r in found.collect()} == {
+        ("https://h/a/b/", "https://h/a"), ("https://h/a/b/", "https://h/a/b/"), ("https://h/a/b/", "https://h"), ("https://h/ab/", "https://h"), ("ftp://h/a/", "ftp://h/a/"),
+    }
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()

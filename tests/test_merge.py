@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import manifest_rows, stage
 from tabulon.operators import merge as MG
+from tabulon.operators.inference import file_column_counters
 
 
 def build(spark, scratch):
@@ -77,3 +78,18 @@ def test_nothing_read_raises(spark, scratch):
     except MG.NothingReadError:
         return
     raise AssertionError("an empty merge must raise")
+
+
+def test_values_stay_as_written_where_types_differ(spark, scratch):
+    files = {"a_NUM.csv": b"v,w\n12345678.90,TRUE\n", "b_TXT.csv": b"V,w\nx,y\n"}
+    res = MG.merge_files(spark, manifest_rows(spark, [(stage(scratch, n, n, data), n, n, n, None) for n, data in files.items()]))
+    assert dict((k, t) for k, _, t in res.group_columns["NUM"]) == {"v": "double", "w": "boolean"}
+    assert sorted((r.v, r.w) for r in res.unified().collect()) == [("12345678.90", "TRUE"), ("x", "y")]
+    assert [tuple(r) for r in res.outputs(typed=False)["NUM"].collect()] == [("12345678.90", "TRUE", "a_NUM.csv", "NUM")]
+
+
+def test_types_are_counted_without_a_row_per_cell(spark):
+    rows = spark.createDataFrame([("f", "1", None), ("f", "2", "x.y"), ("g", "1.5", "true")], "k string, `A.b` string, c string")
+    counted = file_column_counters(rows, ["A.b", "c"], "k")
+    assert {tuple(r) for r in counted.collect()} == {("f", "a.b", 2, 2, 2, 2, 0), ("f", "c", 2, 1, 0, 0, 0), ("g", "a.b", 1, 1, 0, 1, 0), ("g", "c", 1, 1, 0, 0, 1)}
+    assert "Generate" not in counted._jdf.queryExecution().toString()

@@ -113,7 +113,8 @@ def learn(x: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> dict[str, np
 def fit(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_DOCUMENTS) -> dict[str, np.ndarray] | None:
     """Learn from up to `sample` labelled documents, drawn by a hash of their text; None without any.
 
-    Rows with a null text, id or label teach nothing.
+    Only ids and hashes are sorted and shuffled; texts are then read for the drawn ids
+    alone.  Rows with a null text, id or label teach nothing, a repeated id once.
     """
     known = labels.select(labels[id_col].alias("id"), labels[label].cast("double").alias("label")).filter("label IS NOT NULL")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).filter("text IS NOT NULL")
@@ -123,10 +124,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id",
             for a in range(0, whole.num_rows, 500):
                 batch = whole.slice(a, 500)
                 bags = [passages(t).astype(np.float32).tobytes() for t in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(bags, pa.binary())], ["label", "bag"])
-
-    drawn = texts.join(known, "id").orderBy(F.xxhash64("text"), "id").limit(sample).select("label", "text")
-    rows = drawn.mapInArrow(describe, "label double, bag binary").toArrow()
+                yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("label"), pa.array(bags, pa.binary())], ["hash", "label", "bag"])
+
+    hashes = texts.select("id", F.xxhash64("text").alias("hash"))
+    drawn = hashes.join(known, "id").orderBy("hash", "id", "label").limit(sample).dropDuplicates(["id"])
+    # At most `sample` rows of three numbers, so every task can hold them.
+    fetched = texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(drawn), ["id", "hash"]).dropDuplicates(["id"])
+    rows = fetched.select("hash", "label", "text").mapInArrow(describe, "hash long, label double, bag binary").toArrow()
+    rows = rows.sort_by([("hash", "ascending"), ("label", "ascending")])
     if not rows.num_rows:
         return None
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in rows.column("bag").to_pylist()]

@@ -24,3 +24,13 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", 7)], "doc_id long, text string, score int")
     assert fit(docs, spark.createDataFrame([], "doc_id long, quality int"), "quality") is None
     assert score(docs, None).collect()[0].score == 0.5
+
+
+def test_sample_is_bounded_and_repeatable(spark):
+    draw = random.Random(9)
+    rows = [(i, text(draw, i % 2 > 0)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    once = fit(spark.createDataFrame(rows, "doc_id long, text string"), labels, "quality", sample=40)
+    # Another order of rows changes nothing.
+    again = fit(spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(5), labels, "quality", sample=40)
+    assert all((once[k] == again[k]).all() for k in once)

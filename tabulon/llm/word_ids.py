@@ -26,7 +26,7 @@ _PLAIN = re.compile("([a-zß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 _JOINED = 1000
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
     def __missing__(self, word: str) -> int:
@@ -58,7 +58,7 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers, self.flat = _Numbers(), np.zeros(0, np.uint32)
+        self.numbers, self.flat = Numbers(), np.zeros(0, np.uint32)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _encoded(self, texts: list[str], model: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ class WordIds:
         A plain word is its letters' run and its punctuation's run, any other word nothing and a run of its own.
         """
         matches = [_PLAIN.fullmatch(w) for w in words]
-        letters, others = _Numbers(), _Numbers()
+        letters, others = Numbers(), Numbers()
         plain = np.array([m is not None for m in matches], bool)
         first, second = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
         first[plain] = [letters[m[1]] for m in matches if m]

@@ -58,6 +58,16 @@ def test_pieces_cover_each_document_in_powers_of_two(docs):
         assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) and r.doc_tokens == len(whole) for r in own)
 
 
+def test_each_length_has_its_own_folder(spark, docs, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(docs, path, longest=64)
+    packing.write_buckets(pieces, f"{scratch}/buckets")
+    lengths = sorted(r.length for r in pieces.collect())
+    assert {int(n.removeprefix("length=")) for n in os.listdir(f"{scratch}/buckets") if "=" in n} == set(lengths)
+    assert sorted(len(r.ids) for r in spark.read.parquet(f"{scratch}/buckets").collect()) == lengths
+    assert packing.pack_documents(docs.limit(0), path).collect() == []
+
+
 def test_binary_lengths():
     assert packing.binary_lengths(4096 * 2 + 5, 4096) == [4096, 4096, 4, 1]
     assert packing.binary_lengths(1, 4096) == [1]

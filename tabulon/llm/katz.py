@@ -4,16 +4,15 @@ Counts are discounted by Good-Turing; what the discounts free goes to words not
 seen after a context, by backoff weights that make each context's probabilities
 sum to exactly 1.  A token backs off from bigram to unigram to the unknown word.
 
-Words are counted in hash buckets and get integer ids; pairs of ids are counted
-in buckets by context.  Blocks of documents ask each bucket once for the pairs
-they hold (see `blocks`).  Contexts with a large share of all tokens are split
+Texts are split once: each block of documents numbers its words, and all later
+steps read those numbers.  Words are counted in hash buckets and get integer ids;
+pairs of ids are counted in buckets by context.  Blocks ask each bucket once for
+the pairs they hold (see `blocks`).  Contexts with a large share of all tokens are split
 over all buckets and their sums added up afterwards.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm import blocks
+from tabulon.llm.word_ids import Numbers
 from tabulon.session import materialize, ship_package
 
 #: Counts above this are reliable and stay as they are.
@@ -60,38 +60,56 @@ def unigram_shares(counts: np.ndarray, stats: dict) -> np.ndarray:
     return np.where(counts > 0, discounted(counts, stats["unigram"]) * stats["scale"] / stats["tokens"], stats["unknown"])
 
 
-def count_words(docs: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, block, data): each block's distinct words with their counts in training texts."""
+def number_texts(docs: DataFrame, buckets: int) -> DataFrame:
+    """Split all texts: (bucket, block, words, texts).
+
+    A row with `words` holds a block's distinct words of a bucket and their counts in
+    training texts, a row with `texts` the block's documents.  Their words are numbered
+    from 1 in the order of the block's buckets.
+    """
 
-    def emit(block, counts):
-        parts = blocks.by_bucket(counts, buckets)
+    def emit(block, numbers, documents, lengths, found):
+        parts = blocks.by_bucket(numbers, buckets)
+        order = np.fromiter((numbers[w] for own in parts for w in own), np.int64, len(numbers))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        now, sizes, documents = np.concatenate(found), np.concatenate(lengths), pa.Table.from_batches(documents)
+        train = np.repeat(documents.column("train").to_numpy(), sizes)
+        counts = np.bincount(place[now], train, len(order)).astype(np.int64)
+        runs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array((place[now] + 1).astype(np.int32)))
+        yield row(None, block, None, blocks.pack(documents.append_column("words", runs).combine_chunks().to_batches()[0]))
+        start = 0
         for bucket, own in enumerate(parts):
             if own:
-                data = blocks.pack(pa.table({"word": pa.array(own, pa.binary()), "count": pa.array([counts[w] for w in own], pa.int64())}))
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "block": [block], "data": [data]})
+                yield row(bucket, block, blocks.pack(pa.table({"word": pa.array(own, pa.binary()), "count": counts[start : start + len(own)]})), None)
+                start += len(own)
+
+    def row(bucket, block, own, documents):
+        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([block], pa.int64()), pa.array([own], pa.binary()), pa.array([documents], pa.binary())], ["bucket", "block", "words", "texts"])
 
     def run(batches):
-        current, counts = None, Counter()
+        current, state = None, None
         for block, batch in blocks.chunked(batches, BLOCK_CHARS):
             if block != current:
-                yield from emit(current, counts)
-                current, counts = block, Counter()
-            for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
-                if train:
-                    counts.update(words(text))
-                else:
-                    for word in words(text):
-                        counts.setdefault(word, 0)
-        yield from emit(current, counts)
+                if state:
+                    yield from emit(current, *state)
+                current, state = block, (Numbers(), [], [], [])
+            numbers, documents, lengths, found = state
+            own = [words(text) for text in batch.column("text").to_pylist()]
+            documents.append(batch.select(["id", "train"]))
+            lengths.append(np.array([len(x) for x in own], np.int64))
+            found.append(np.fromiter((numbers[w] for x in own for w in x), np.int64))
+        if state:
+            yield from emit(current, *state)
 
-    return docs.mapInArrow(run, "bucket int, block long, data binary")
+    return docs.mapInArrow(run, "bucket int, block long, words binary, texts binary")
 
 
 def number_words(requests: DataFrame, buckets: int) -> DataFrame:
     """Total each word, number it, and answer each block.
 
     Rows of kind `table` hold a bucket's words and counts, those of kind `answer`
-    a block's (word, id, count).  Frequent words get small ids.
+    (id, count) of a block's words in their order.  Frequent words get small ids.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -101,7 +119,7 @@ def number_words(requests: DataFrame, buckets: int) -> DataFrame:
         ids, out = np.arange(len(counts), dtype=np.int64) * buckets + bucket + 1, []
         for own in asked:
             at = pc.index_in(own.column("word"), value_set=known).to_numpy()
-            out.append(blocks.pack(pa.table({"word": own.column("word"), "id": ids[at], "count": counts[at]})))
+            out.append(blocks.pack(pa.table({"id": ids[at], "count": counts[at]})))
         seen = counts[counts > 0]
         stats = [int(seen.sum()), len(seen), *(int((seen == r).sum()) for r in range(1, RELIABLE + 2))]
         model = blocks.pack(pa.table({"word": known, "id": ids, "count": counts}))
@@ -119,29 +137,22 @@ def number_words(requests: DataFrame, buckets: int) -> DataFrame:
 
 
 class Block:
-    """A block's texts as ids, and its distinct pairs in a fixed order, dealt into buckets."""
+    """A block's texts as numbers of its words, and its distinct pairs in a fixed order, dealt into buckets."""
 
     def __init__(self, documents, answers, buckets: int, split_from: float):
-        index: dict[bytes, int] = {}
-        for table in answers:
-            index.update(zip(table.column("word").to_pylist(), range(len(index), len(index) + table.num_rows)))
         self.ids = np.concatenate([[START], *(t.column("id").to_numpy() for t in answers)])
         self.counts = np.concatenate([[0], *(t.column("count").to_numpy() for t in answers)])
-        kept, lengths, now = [], [], []
-        for table in documents:
-            own = [words(text) for text in table.column("text").to_pylist()]
-            kept.append(table.drop_columns("text"))
-            lengths.append(np.array([len(x) for x in own], np.int64))
-            now.append(np.fromiter((index[w] for x in own for w in x), np.int64) + 1)
-        self.documents, self.lengths, self.now = pa.concat_tables(kept), np.concatenate(lengths), np.concatenate(now)
+        both = pa.concat_tables(documents)
+        own = both.column("words").combine_chunks()
+        self.documents, self.lengths = both.drop_columns("words"), own.value_lengths().to_numpy().astype(np.int64)
+        self.now = own.flatten().to_numpy().astype(np.int64)
         self.first = first = np.cumsum(self.lengths) - self.lengths
         before = np.concatenate([[0], self.now[:-1]])
         before[first] = 0
         train = np.repeat(self.documents.column("train").to_numpy(), self.lengths)
         # Local indexes make one number of a pair; sorting by ids makes the order independent of them.
-        rank = np.empty(len(self.ids), np.int64)
-        rank[np.argsort(self.ids, kind="stable")] = np.arange(len(self.ids))
-        by_rank = np.argsort(self.ids, kind="stable")
+        by_rank, rank = np.argsort(self.ids, kind="stable"), np.empty(len(self.ids), np.int64)
+        rank[by_rank] = np.arange(len(self.ids))
         keys = rank[before] * len(rank) + rank[self.now]
         self.pairs, self.pair_of = np.unique(keys, return_inverse=True)
         self.pair_counts = np.bincount(self.pair_of, train, len(self.pairs)).astype(np.int64)
@@ -243,29 +254,28 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     Columns: id, train, n_tokens, n_known, train_tokens, base_score (an add-0.1
     unigram model), score (log10 probability under the backoff model).  A null
     text counts as empty and has its end as only token; repeated rows are scored
-    each.  Without training rows every token is unknown.  `docs` should be a scan.
+    each.  Without training rows every token is unknown, and an empty table gives
+    an empty result.
     """
-    spark, setting = docs.sparkSession, "spark.sql.files.minPartitionNum"
+    spark = docs.sparkSession
     ship_package(spark)
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, before or spark.sparkContext.defaultParallelism)  # a lost executor must not change how files are split
-    try:
-        return _scored(spark, blocks.texts(docs.withColumn("_train", F.coalesce(train, F.lit(False))), id_col, text_col, train="_train"), id_col)
-    finally:
-        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+    return _scored(spark, blocks.texts(docs.withColumn("_train", F.coalesce(train, F.lit(False))), id_col, text_col, train="_train"), id_col)
 
 
 def _scored(spark: SparkSession, picked: DataFrame, id_col: str) -> DataFrame:
     buckets = blocks.bucket_count(spark)
     split_from = (picked.agg(F.sum(F.char_length("text"))).first()[0] or 0) / SPLIT_SHARE
-    unigrams = materialize(spark, number_words(count_words(picked, buckets), buckets), "unigrams")
+    numbered = materialize(spark, number_texts(picked, buckets), "numbered-texts")
+    asked = numbered.filter("words IS NOT NULL").select("bucket", "block", F.col("words").alias("data"))
+    unigrams = materialize(spark, number_words(asked, buckets), "unigrams")
     totals = [sum(x) for x in zip(*(r.stats for r in unigrams.filter("kind = 'table'").select("stats").collect()))] or [0] * (RELIABLE + 3)
     tokens, distinct, factors = totals[0], totals[1], discounts([0, *totals[2:]])
     freed = sum(r * n * (1 - factors[r]) for r, n in enumerate(totals[2:-1], 1))
     scale = 1.0 if freed > 0 else tokens / (tokens + 1)
     stats = {"tokens": max(tokens, 1), "unigram": factors, "scale": scale, "unknown": freed / tokens if freed > 0 else 1 / (tokens + 1)}
 
-    documents, answers = blocks.packed_documents(picked, BLOCK_CHARS), unigrams.filter("kind = 'answer'").select("bucket", "block", "data")
+    documents = numbered.filter("texts IS NOT NULL").select("block", F.col("texts").alias("data"))
+    answers = unigrams.filter("kind = 'answer'").select("bucket", "block", "data")
     bigrams = materialize(spark, count_pairs(ask_pairs(documents, answers, buckets, split_from), stats), "bigrams")
     times = [sum(x) for x in zip(*(r.stats for r in bigrams.filter("kind = 'table'").select("stats").collect()))] or [0] * (RELIABLE + 1)
     pair_factors, shared = discounts([0, *times]), {}

@@ -12,7 +12,8 @@ _NAMES = {
         Isabelle Nathalie Sylvie Valérie Hélène Françoise Céline Chantal Monique Élodie Aurélie Brigitte Juliette Manon Léa Amélie Geneviève
         Agnieszka Katarzyna Małgorzata Joanna Ewa Zofia Magdalena Jana Lenka Zuzana Ivana Milica Jelena Katja Anneke Femke Saskia Karin Kristina
         Annika Elin Sigrid Solveig Freja Aino Fatima Aisha Layla Mariam Zainab Khadija Amina Yasmin Leila Ayşe Zeynep Elif Priya Anjali Lakshmi
-        Deepika Sunita Kavita Yuki Sakura Yoko Keiko Akiko Mei Ling Linh Natalia Olga Irina Svetlana Tatiana Ekaterina Anastasia Ludmila Larisa""",
+        Deepika Sunita Kavita Yuki Sakura Yoko Keiko Akiko Mei Ling Linh Natalia Olga Irina Svetlana Tatiana Ekaterina Anastasia Ludmila Larisa
+        Grace Ngozi Chioma Adaeze Amina Fatima Aisha Khadija Zainab Leila Wanjiru Thandiwe Priya Anjali Sunita Lakshmi Yuki Sakura Mei Linh""",
     ("latin", "m"): """John James Peter Thomas Michael David Robert William Pierre Carlos Hans Paul George Richard Joseph Daniel Antonio Miguel Stefan Luc
         Oscar Hugo Felix Bruno Victor Leon Simon Arthur Martin Walter Edgar Ralph Emil Diego Oliver Henry Marcel Ivo Anton Lars Charles Christopher
         Matthew Anthony Mark Donald Steven Andrew Kenneth Joshua Kevin Brian Timothy Ronald Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric
@@ -25,7 +26,8 @@ _NAMES = {
         Alain Nicolas Laurent Olivier Julien Antoine Mathieu Étienne Gérard René Guillaume Vincent Piotr Krzysztof Andrzej Tomasz Paweł Marek Jan
         Jakub Jiří Pavel Tomáš Milan Goran Zoran Dragan Willem Pieter Johan Erik Sven Bjørn Magnus Nils Anders Mikael Jukka Matti Mohammed Muhammad
         Mohamed Ahmed Ali Omar Hassan Hussein Ibrahim Yusuf Khalid Mustafa Mehmet Emre Rahul Amit Raj Sanjay Vijay Arjun Hiroshi Takashi Kenji
-        Haruki Wei Minh Vladimir Ivan Sergei Dmitri Alexei Mikhail Nikolai Boris Igor Oleg Yuri""",
+        Haruki Wei Minh Vladimir Ivan Sergei Dmitri Alexei Mikhail Nikolai Boris Igor Oleg Yuri
+        Chidi Emeka Chinedu Obinna Kwame Kofi Kwabena Babatunde Olumide Tendai Thabo Sipho Juma Abdullah Tariq Bilal Imran Suresh Ravi Anil Deepak""",
     ("cyrillic", "f"): """Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Вера Нина Лидия Галина Раиса Юлия Полина Дарья Екатерина Анастасия
         Людмила Валентина Надежда Любовь Марина Лариса Тамара Оксана Ксения Алина Виктория Евгения Александра Софья София Алиса Варвара Маргарита
         Кристина Зоя Антонина Инна Яна Диана Наталия Елизавета Вероника""",

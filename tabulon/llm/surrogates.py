@@ -11,8 +11,11 @@ different ones, and none keeps its value; no table of entities is needed.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Callable, Iterator
+import secrets
+from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,26 +27,29 @@ from tabulon.session import ship_package
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![\w-])")
 SECRET = re.compile(r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[:=]\s*[\"']?([A-Za-z0-9+/_-]{8,})|\b((?:AKIA|ASIA)[A-Z0-9]{16})\b")
 NUMBER = re.compile(
-    r"(?<![\w.])(?:(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
-    r"|(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.\d)"
-    r"|(?P<ssn>\d{3}-\d{2}-\d{4})"
-    r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})"
-    r"|(?P<phone>\+\d{1,3}(?:[ ().-]{0,2}\d){6,12}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}))(?!\w)"
+    r"(?<![\w.])(?:(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
+    r"|(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\.[0-9])"
+    r"|(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})"
+    r"|(?P<card>[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7})"
+    r"|(?P<phone>\+[0-9]{1,3}(?:[ ().-]{0,2}[0-9]){6,12}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}))(?!\w)"
 )
 _PLACE = {name: (kind, i) for kind, names in GIVEN.items() for i, name in enumerate(names)}
 _LETTERS = [chr(c) for c in (*range(0x41, 0x530), *range(0x1E00, 0x1F00))]
 _UPPER, _LOWER = "".join(filter(str.isupper, _LETTERS)), "".join(filter(str.islower, _LETTERS)) + "\u0300-\u036f"
 #: A capitalised word, also one such as O'Brien or McDonald.
 _CAPITAL = rf"[{_UPPER}](?:['’]?[{_UPPER}])?[{_LOWER}]+(?:['’]?[{_UPPER}][{_LOWER}]+)*(?![^\W_])"
+#: After a given name, these make the name of a place.
+PLACES = "Station|Street|Road|Avenue|Airport|University|Hospital|College|Bridge|Square|Island|County"
 #: Words that link the parts of a name and stay, and capitalised words that end one.
 PARTICLES = set("de del della der den di da do dos das du des la las los le van von vom zu zur zum ter ten af av el al bin ibn bint ben y".split())
-_LINK = rf"(?:(?:{'|'.join(sorted(PARTICLES))})[^\S\r\n]+|[dl]['’]|[ae]l-)*(?!(?:The|And|Or|Of|In|On|At|By|For|From|With|To|Is|Was|Has|Had|But|Who|Und|Et|И)\b)"
+_LINK = rf"(?:(?:{'|'.join(sorted(PARTICLES))})[^\S\r\n]+|[dl]['’]|[ae]l-)*(?!(?:The|And|Or|Of|In|On|At|By|For|From|With|To|Is|Was|Has|Had|But|Who|Und|Et|И|{PLACES})\b)"
 _FAMILY = rf"(?:[{_UPPER}]\.\s?)*{_LINK}{{}}(?:-{_CAPITAL})*"
-#: A capitalised word, and the rest of the name if it is a given name.
-PERSON = re.compile(
-    rf"(?<![^\W_])({_CAPITAL})(?=((?:-{_CAPITAL})*\s+{_FAMILY.format(rf'(?:{_CAPITAL}|[{_UPPER}]{{2,}}(?![^\W_]))')}(?:[^\S\r\n]+{_FAMILY.format(_CAPITAL)})*))"
-)
 NAME_WORD = re.compile(rf"(?<![^\W_])(?:{_CAPITAL}|[{_UPPER}]+(?![^\W_]))")
+_WORD = rf"(?:{_CAPITAL}|[{_UPPER}]{{2,}}(?![^\W_]))"
+#: What follows a given name: a family name, and up to three more.
+REST = re.compile(rf"(?:-{_CAPITAL})*\s+{_FAMILY.format(_WORD)}(?:[^\S\r\n]+{_FAMILY.format(_CAPITAL)}){{0,3}}")
+#: The same in capitals.
+REST_UPPER = re.compile(rf"(?:-[{_UPPER}]+)*[^\S\r\n]+(?:[{_UPPER}]\.\s?)*[{_UPPER}]['’]?[{_UPPER}]+(?:-[{_UPPER}]+)*(?![^\W_])")
 #: Characters that stand in for one another.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "áàâäãåéèêëíìîïóòôöõøúùûü", "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕØÚÙÛÜ"]
 HEX = ["0123456789", "abcdef", "ABCDEF"]
@@ -101,6 +107,11 @@ def luhn(digits: str) -> int:
     return -total % 10
 
 
+def iban_check(country: str, body: str) -> int:
+    """The check digits of an account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in body + country + "00")) % 97
+
+
 def with_digits(shape: str, digits: str) -> str:
     """`shape` with its letters and digits replaced in order."""
     left = iter(digits)
@@ -125,8 +136,8 @@ def surrogate_number(order: Order, kind: str, text: str) -> str:
         return with_digits(text, body + str((luhn(body) + off) % 10))
     if kind == "iban":
         body = reshaped(order, plain[4:], "iban" + plain[:2])
-        check = 98 - int("".join(str(int(c, 36)) for c in body + plain[:2] + "00")) % 97
-        return with_digits(text, f"{plain[:2]}{check:02d}{body}")
+        off = int(plain[2:4]) - iban_check(plain[:2], plain[4:])
+        return with_digits(text, f"{plain[:2]}{(iban_check(plain[:2], body) + off) % 100:02d}{body}")
     national = plain[-10:] if kind == "phone" else plain
     return with_digits(text, plain[: len(plain) - len(national)] + reshaped(order, national, kind))
 
@@ -146,18 +157,20 @@ def renamed(order: Order, word: str) -> str:
 
 def persons(order: Order, text: str) -> Iterator[tuple[int, int, str, str]]:
     """Full names that start with a given name, and each of their words wherever else it stands in the text."""
-    known, done = set(), 0
+    known, done, other = set(), 0, cache(lambda word: renamed(order, word))
     plain = lambda word: word.capitalize() if word.isupper() else word
-    for m in PERSON.finditer(text):
-        if m.start() >= done and m[1] in _PLACE:
-            done, whole = m.end(2), m[1] + m[2]
+    for m in NAME_WORD.finditer(text):
+        if m.start() < done or plain(m[0]) not in _PLACE:
+            continue
+        if rest := (REST if m[0] in _PLACE else REST_UPPER).match(text, m.end()):
+            done, whole = rest.end(), m[0] + rest[0]
             stays = lambda w: w[0].lower() in PARTICLES and w.end() < len(whole)
             known.update(plain(w[0]) for w in NAME_WORD.finditer(whole) if len(w[0]) > 1 and w[0].lower() not in PARTICLES)
-            yield m.start(), done, "person", NAME_WORD.sub(lambda w: w[0] if stays(w) else renamed(order, w[0]), whole)
+            yield m.start(), done, "person", NAME_WORD.sub(lambda w: w[0] if stays(w) else other(w[0]), whole)
     if known:
         for m in NAME_WORD.finditer(text):
             if len(m[0]) > 1 and plain(m[0]) in known:
-                yield *m.span(), "person", renamed(order, m[0])
+                yield *m.span(), "person", other(m[0])
 
 
 def entities(order: Order, text: str) -> Iterator[tuple[int, int, str, str]]:
@@ -191,13 +204,19 @@ def canonical(kind: str, value: str) -> str:
 
 
 def replaced(order: Order, text: str) -> tuple[str, dict[str, int]]:
-    """The text with surrogates, and how many entities of each kind it held."""
+    """The text with surrogates, and how many entities of each kind it held.
+
+    Should two entities of a text get one surrogate, the later one moves on to the next free value.
+    """
     out, at, counts, used = [], 0, {}, {}
     for start, end, kind, new in sorted(entities(order, text), key=lambda e: (e[0], -e[1])):
         if start < at:
             continue
-        if used.setdefault((kind, canonical(kind, new)), own := canonical(kind, text[start:end])) != own:
-            raise ValueError(f"two entities of kind {kind} got one surrogate")
+        own, first = canonical(kind, text[start:end]), new
+        while used.setdefault((kind, canonical(kind, new)), own) != own:
+            new = reshaped(order, new, "again")
+            if new == first:
+                break
         out += [text[at:start], new]
         at, counts[kind] = end, counts.get(kind, 0) + 1
     return "".join([*out, text[at:]]) if out else text, counts
@@ -229,8 +248,16 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text", counts_c
     return docs.mapInArrow(run, T.StructType(fields))
 
 
-def private_documents(spark: SparkSession, tables: str, key: str = "change this key") -> DataFrame:
-    """Every document with surrogates for its entities, and the number replaced."""
+def secret_key() -> str:
+    """The environment variable SURROGATE_KEY; where it is unset, a random key that nobody keeps.
+
+    Surrogates of a random key cannot be undone, and differ from run to run.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates for its entities, and the number replaced; `key` is `secret_key()` by default."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    found = replace_entities(docs, key, counts_col="entities")
+    found = replace_entities(docs, key or secret_key(), counts_col="entities")
     return found.withColumn("n_entities", F.aggregate(F.map_values("entities"), F.lit(0), lambda a, x: a + x).cast("long"))

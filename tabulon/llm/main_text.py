@@ -3,14 +3,15 @@
 A page is a sequence of words and tags.  Words score positive, tags score what
 labelled pages taught; one linear scan finds the contiguous run with the highest
 sum.  Elements that never hold main text, such as menus, forms and scripts, are
-taken out before, unless they enclose the article or most of the page.
+taken out before, unless they enclose the article or most of the page.  Weights
+are learnt from whole pages, with those elements, so that the scan also leaves
+out surroundings whose names nobody listed.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
@@ -19,18 +20,19 @@ from pyspark.sql import functions as F
 
 from tabulon.session import ship_package
 
-PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<[!?/]?[a-zA-Z](?:[^<>\"']|\"[^\"]*\"|'[^']*')*>", re.S | re.I)
+PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<[!?/]?[a-zA-Z](?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^<>])*+>", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][\w-]*)")
 CLASS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
 #: Tags within a line of text; all others end a block.
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+CONTAINERS = {"div", "section", "span"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and whole names in a class, id or role, that mark what is not main text.
 LEFT_OUT = set("nav header footer aside form button select dialog title".split())
 LEFT_OUT_NAMES = set(
     "ad ads advert advertisement banner comment comments cookie cookies menu navigation newsletter notice promo related share sidebar social "
     "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu nav-menu newsletter-signup "
-    "related-articles related-posts share-buttons sidebar-left sidebar-right site-navigation social-links social-share".split()
+    "related-articles related-posts sponsored cookie-bar adsbygoogle user-comments share-buttons sidebar-left sidebar-right site-navigation social-links social-share".split()
 )
 #: Left out however many of the page's words they hold: a short page may have a long menu.
 MENUS = set("nav footer button select title".split())
@@ -41,7 +43,8 @@ LABELLED_PAGES, PASSES = 400, 40
 #: While learning, words outside the labelled run count this many times, and words within it as
 #: many times less, so that longer adverts and shorter paragraphs than those seen do not matter.
 MARGIN = 4.0
-UNKNOWN_TAG = -1.0
+#: Tags that no labelled page taught anything about.
+UNKNOWN_TAG = 0.0
 
 
 def parts(page: str) -> list[tuple[str, str]]:
@@ -59,9 +62,17 @@ def parts(page: str) -> list[tuple[str, str]]:
     return [*out, ("", page[at:])] if at < len(page) else out
 
 
+def taught(tag: str, source: str) -> str:
+    """What a weight belongs to: a tag, or a container by its first name; other containers may hold anything."""
+    if tag.lstrip("/") not in CONTAINERS:
+        return tag
+    name = CLASS.search(source) if "=" in source else None
+    return f"{tag}.{' '.join(filter(None, name.groups())).lower().partition(' ')[0]}" if name else ""
+
+
 def scores(pieces: list[tuple[str, str]], weights: dict[str, float]) -> list[float]:
     """Each word scores 1, a tag its weight, the gap that a left-out element leaves nothing."""
-    return [(weights.get(tag, UNKNOWN_TAG) if text else 0.0) if tag else float(len(text.split())) for tag, text in pieces]
+    return [(weights.get(taught(tag, text), UNKNOWN_TAG) if text else 0.0) if tag else float(len(text.split())) for tag, text in pieces]
 
 
 def best_run(values: list[float]) -> tuple[int, int]:
@@ -83,14 +94,30 @@ def labelled_run(pieces: list[tuple[str, str]]) -> tuple[int, int] | None:
     return (starts[0], ends[0]) if len(starts) == len(ends) == 1 and starts < ends else None
 
 
+def outermost(pieces: list[tuple[str, str]]) -> set[str]:
+    """Tags of elements that lie in no other element of these pieces, and end tags without a start."""
+    found, end_of, i = set(), ends(pieces), 0
+    while i < len(pieces):
+        if pieces[i][0]:
+            found.add(taught(*pieces[i]))
+        if i in end_of:
+            i = end_of[i] - 1
+            found.add(taught(*pieces[i]))
+        i += 1
+    return found - {""}
+
+
 def learn_weights(pages: list[str]) -> dict[str, float]:
     """Tag weights under which the best run of labelled pages is the labelled one.
 
-    Starts from -1 for every tag and moves weights by the tags that a wrong run
-    has too many or too few of, until no page is wrong or `PASSES` are over.
+    Starts from 0 for every tag.  Where a run is too long, the outermost tags of
+    what it has too much lose weight, the label's own among them; where it is too
+    short, those of what it lacks gain.  What lies deeper, such as the list in a
+    menu, may stand in an article too and stays neutral.  Ends when no page is
+    wrong or `PASSES` are over.
     """
     weights: dict[str, float] = {}
-    labelled = [(p, run) for p in (content(parts(page)) for page in pages) if (run := labelled_run(p))]
+    labelled = [(p, run) for p in map(parts, pages) if (run := labelled_run(p))]
     for _ in range(PASSES):
         wrong = 0
         for pieces, (a, b) in labelled:
@@ -98,10 +125,12 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
             c, d = best_run([v if pieces[i][0] else v / MARGIN if a <= i < b else v * MARGIN for i, v in enumerate(values)])
             if text_of(pieces[a:b]) != text_of(pieces[c:d]):
                 wrong += 1
-                change = Counter(t for t, _ in pieces[a:b] if t)
-                change.subtract(t for t, _ in pieces[c:d] if t)
-                for tag, n in change.items():
-                    weights[tag] = weights.get(tag, UNKNOWN_TAG) + (n > 0) - (n < 0)
+                more = outermost(pieces[a : max(a, min(b, c))]) | outermost(pieces[min(b, max(a, d)) : b])
+                less = {taught(*p) for p in pieces[c : min(a, d)] if p[0]} & outermost(pieces[:a]) | {taught(*p) for p in pieces[max(b, c) : d] if p[0]} & outermost(pieces[b:])
+                if c < a < d:
+                    less.add(pieces[a][0])
+                for tag in more ^ less:
+                    weights[tag] = weights.get(tag, UNKNOWN_TAG) + (1 if tag in more else -1)
         if not wrong:
             break
     return weights

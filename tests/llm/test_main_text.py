@@ -31,6 +31,31 @@ def test_article_without_the_rest():
     assert main_text(page(f"<p>{long}</p><p>{long}</p>", labelled=False), weights) == f"{long.strip()}\n{long.strip()}"
 
 
+def test_scan_leaves_out_what_no_list_names_and_keeps_short_blocks():
+    weights = learn_weights([page("<h1>Name</h1>" + f"<p>{'word ' * n}</p>" * 2) for n in range(3, 60)])
+    items = "<ul>" + "".join(f"<li>item {i}</li>" for i in range(5)) + "</ul>"
+    table = "<table>" + "".join(f"<tr><td>{i}</td><td>b</td></tr>" for i in range(9)) + "</table>"
+    cells = "\n".join(f"{i}\nb" for i in range(9))
+    kept = {
+        f"<p>One two three</p>{items}": "One two three\n" + "\n".join(f"item {i}" for i in range(5)),
+        f"<p>One two</p>{table}<p>The end.</p>": f"One two\n{cells}\nThe end.",
+        "<blockquote>Well said</blockquote><pre>x = 1</pre>": "Well said\nx = 1",
+        '<p class="a"">A stray quote</p>': "A stray quote",
+        "<div>Short one</div><div>Short two</div>": "Short one\nShort two",
+    }
+    for body, expected in kept.items():
+        whole = f'<body>{MENU}<article>{body}</article><div class="partner-box">Buy our goods today</div></body>'
+        assert main_text(whole, weights) == expected
+        assert main_text(whole, {}) == f"{expected}\nBuy our goods today"
+        assert main_text(f"<body>{MENU}<div>{body}</div></body>", weights) == expected
+    for name in ("sponsored", "cookie-bar", "adsbygoogle", "user-comments"):
+        assert main_text(f'<div><p>One two</p><div class="{name}">no</div><p>three four</p></div>', weights) == "One two\nthree four"
+
+
+def test_unclosed_tags_take_no_time():
+    assert main_text("<p " + 'a="b" ' * 50_000, {}).startswith("<p a=")
+
+
 def test_names_that_only_resemble_a_menu_and_wrappers_stay():
     text = "word " * 60
     body = f'<h2 id="privacy-notice">Our privacy notice in short</h2><p class="share-price">It rose by two</p><p>{text}</p>'

@@ -35,8 +35,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts with surrogates for personal data, keyed by the environment variable SURROGATE_KEY."""
-    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "change this key"))
+    """Texts with surrogates for personal data, keyed by the environment variable SURROGATE_KEY or, without it, by a random key."""
+    return surrogates.replace_entities(docs, surrogates.secret_key())
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`; what each returns is written and read again."""
+    """Apply the stages to the table `documents`; what each returns is written and read again.
+
+    A null text counts as empty.  Repeated texts leave one document; rows that
+    repeat an id are documents of their own.  An empty table gives no sequences.
+    """
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"pipeline-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         path = shared_dir(spark, folder, name)

@@ -219,9 +219,15 @@ def extract(pages: DataFrame, weights: dict[str, float], html_col: str = "html",
 
 
 def labelled_sample(pages: DataFrame, html_col: str = "html", count: int = LABELLED_PAGES) -> list[str]:
-    """Up to `count` pages with an article element, drawn by hash."""
-    labelled = pages.select(F.col(html_col).alias("html")).filter(F.col("html").contains("</article>"))
-    return [r.html for r in labelled.orderBy(F.xxhash64("html")).limit(count).collect()]
+    """Up to `count` different pages with an article element, drawn by hash.
+
+    The first pass gathers hashes only, so that no more than the drawn pages reach the driver.
+    """
+    labelled = pages.select(F.col(html_col).alias("html")).filter(F.col("html").contains("</article>")).withColumn("hash", F.xxhash64("html"))
+    if not (drawn := [r.hash for r in labelled.select("hash").orderBy("hash").limit(count).collect()]):
+        return []
+    found = labelled.filter(F.col("hash") <= drawn[-1]).groupBy("hash").agg(F.first("html").alias("html"))
+    return [r.html for r in sorted(found.collect(), key=lambda r: r.hash)]
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,6 +31,20 @@ def first_reason(**checks: Column) -> Column:
     return F.coalesce(*[F.when(bad, F.lit(name.replace("_", " "))) for name, bad in checks.items()])
 
 
+#: Amounts of money, and months as yyyymm.
+AMOUNT, MONTH = r"-?[0-9]+([.,][0-9]{1,2})?", r"[0-9]{4}(0[1-9]|1[0-2])"
+
+
+def cents(value: str) -> Column:
+    """An amount in cents; null for anything else."""
+    return F.when(_like(value, AMOUNT), (number(value) * 100).cast("long"))
+
+
+def first_day(month: str) -> Column:
+    """The first day of a valid month."""
+    return F.to_date(F.concat(F.substring(month, 1, 4), F.lit("-"), F.substring(month, 5, 2), F.lit("-01")))
+
+
 def treat_events(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(events, rejected) of care event rows, which also have a column `setting`.
 
@@ -39,20 +53,19 @@ def treat_events(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     the smallest source file and the number of rows (n_rows) behind it, so all rows
     are accounted for.
     """
-    amount, filled = r"-?[0-9]+([.,][0-9]{1,2})?", lambda c: F.col(c).isNotNull()
+    filled = lambda c: F.col(c).isNotNull()
     reason = first_reason(
         no_event_id=F.col("ID_EVENTO_ATENCAO_SAUDE").isNull(),
-        invalid_month=~_like("ANO_MES_EVENTO", r"[0-9]{4}(0[1-9]|1[0-2])"),
+        invalid_month=~_like("ANO_MES_EVENTO", MONTH),
         invalid_stay=filled("TEMPO_DE_PERMANENCIA") & ~_like("TEMPO_DE_PERMANENCIA", "[0-9]+"),
-        invalid_informed_amount=filled("VL_TOTAL_INFORMADO") & ~_like("VL_TOTAL_INFORMADO", amount),
-        invalid_paid_amount=filled("VL_TOTAL_PAGO") & ~_like("VL_TOTAL_PAGO", amount),
+        invalid_informed_amount=filled("VL_TOTAL_INFORMADO") & ~_like("VL_TOTAL_INFORMADO", AMOUNT),
+        invalid_paid_amount=filled("VL_TOTAL_PAGO") & ~_like("VL_TOTAL_PAGO", AMOUNT),
     )
     judged = rows.withColumn("reason", reason)
-    month = F.to_date(F.concat(F.substring("ANO_MES_EVENTO", 1, 4), F.lit("-"), F.substring("ANO_MES_EVENTO", 5, 2), F.lit("-01")))
     events = judged.filter("reason IS NULL").select(
         "setting",
         F.col("ID_EVENTO_ATENCAO_SAUDE").alias("event_id"),
-        month.alias("month"),
+        first_day("ANO_MES_EVENTO").alias("month"),
         F.col("CD_REGISTRO_OPERADORA").alias("operator"),
         F.col("UF_PRESTADOR").alias("state"),
         F.col("CD_MUNICIPIO_PRESTADOR").alias("municipality"),
@@ -60,8 +73,8 @@ def treat_events(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("SEXO").alias("sex"),
         F.col("CARATER_ATENDIMENTO").alias("care_type"),
         F.col("TEMPO_DE_PERMANENCIA").try_cast("int").alias("stay_days"),
-        (number("VL_TOTAL_INFORMADO") * 100).cast("long").alias("informed_cents"),
-        (number("VL_TOTAL_PAGO") * 100).cast("long").alias("paid_cents"),
+        cents("VL_TOTAL_INFORMADO").alias("informed_cents"),
+        cents("VL_TOTAL_PAGO").alias("paid_cents"),
         "source_file",
     )
     same = [c for c in events.columns if c != "source_file"]
@@ -160,3 +173,58 @@ def operator_scorecard(complaints: DataFrame, resolution: DataFrame, network: Da
         "operator", "name", "beneficiaries", "complaints", "resolution_rate", "n_hospitals",
         ratio("beneficiaries", "n_hospitals").alias("beneficiaries_per_hospital"), "paid_cents", ratio("paid_cents", "beneficiaries").alias("paid_cents_per_beneficiary"),
     )
+
+
+def event_billing(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Informed total of each event beside the sum of its items, for events and items found on either side.
+
+    Repeated items all count; an item without an amount adds nothing, one without an event id is left out.
+    """
+    null = lambda: F.lit(None).cast("long")
+    totals = events.select("setting", "event_id", F.lit(1).alias("is_event"), "informed_cents", null().alias("item_cents"))
+    parts = items.filter("ID_EVENTO_ATENCAO_SAUDE IS NOT NULL").select(
+        "setting", F.col("ID_EVENTO_ATENCAO_SAUDE").alias("event_id"), F.lit(0).alias("is_event"), null().alias("informed_cents"), F.coalesce(cents("VL_ITEM_EVENTO_INFORMADO"), F.lit(0)).alias("item_cents")
+    )
+    both = totals.unionByName(parts).groupBy("setting", "event_id").agg(
+        F.sum("informed_cents").alias("informed_cents"), F.count("item_cents").alias("n_items"), F.sum("item_cents").alias("items_cents"), F.max("is_event").alias("is_event")
+    )
+    equal = F.col("informed_cents").eqNullSafe(F.col("items_cents"))
+    result = F.when(F.col("n_items") == 0, "no_items").when(F.col("is_event") == 0, "no_event").when(equal, "equal").otherwise("differs")
+    return both.withColumn("result", result).drop("is_event")
+
+
+def procedure_spending(items: DataFrame, terms: DataFrame, tables: DataFrame) -> DataFrame:
+    """Items and amount paid per procedure code, ranked by the amount, with the code's latest official name.
+
+    `tables` names the terminology of each reference table, whose terms are in the file
+    TUSS_<name>.csv.  Rows without two codes of digits are left out.  The ranking sorts
+    codes, not items, in one task: terminologies have some hundred thousand codes.
+    """
+    keys = ["reference_table", "procedure_code"]
+    coded = items.filter(_like("CD_PROCEDIMENTO", "[0-9]+") & _like("CD_TABELA_REFERENCIA", "[0-9]+")).withColumnsRenamed({"CD_TABELA_REFERENCIA": keys[0], "CD_PROCEDIMENTO": keys[1]})
+    paid = F.coalesce((number("VL_ITEM_PAGO_FORNECEDOR") * 100).cast("long"), F.lit(0))
+    spent = coded.groupBy(*keys).agg(F.count("*").alias("n_items"), F.sum(paid).alias("paid_cents"))
+    named = terms.join(tables.select(F.col("TABELA").alias(keys[0]), F.concat(F.lit("TUSS_"), "NOME", F.lit(".csv")).alias("file_name")).distinct(), "file_name")
+    day = F.coalesce(F.col("DT_INICIO_VIGENCIA").try_cast("date"), F.try_to_date("DT_INICIO_VIGENCIA", "dd/MM/yyyy"), F.lit("0001-01-01").cast("date"))
+    # The smallest pair of days back from a late date and name is the latest name, the first of equal ones.
+    latest = F.min(F.when(F.col("TERMO").isNotNull(), F.struct((-F.unix_date(day)).alias("age"), "TERMO")))
+    named = named.groupBy(keys[0], F.col("CODIGO_TERMO").alias(keys[1])).agg(latest["TERMO"].alias("term"))
+    ranked = spent.withColumn("spending_rank", F.rank().over(Window.orderBy(F.desc("paid_cents"))).cast("long"))
+    return ranked.join(named, keys, "left").select(*keys, "term", "n_items", "paid_cents", "spending_rank")
+
+
+def beneficiary_history(versions: DataFrame) -> DataFrame:
+    """Beneficiaries and complaints per operator, coverage and month, from rows of all downloads of a file.
+
+    The latest download with rows of a month replaces all earlier ones for that month, so
+    operators that a correction drops are gone.  Rows repeated within a download count once.
+    """
+    valid = versions.filter(_like("COMPETENCIA", MONTH)).withColumns({"month": first_day("COMPETENCIA"), "version": F.struct("fetched_at", "fetch_id")})
+    latest = valid.groupBy("month").agg(F.max("version").alias("version"))
+    rows = valid.join(latest, ["month", "version"]).filter("REGISTRO_ANS IS NOT NULL").dropDuplicates(["url", "fetch_id", "content"])
+    count = lambda c: F.sum(F.when(_like(c, "[0-9]+"), F.col(c).try_cast("long")))
+    keys = ["operator", "coverage"]
+    months = rows.groupBy(F.col("REGISTRO_ANS").alias(keys[0]), F.col("COBERTURA").alias(keys[1]), "month").agg(
+        count("QTD_BENEFICIARIOS").alias("beneficiaries"), count("QTD_RECLAMACOES").alias("complaints")
+    )
+    return months.withColumn("change", F.col("beneficiaries") - _since_last_month("beneficiaries", keys))

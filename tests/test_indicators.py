@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tabulon.operators import indicators as IN
+from tabulon.plans.jobs_indicators import file_versions
 
 JAN, FEB, MAR, MAY = (dt.date(2024, m, 1) for m in (1, 2, 3, 5))
 EVENT = dict(zip(IN.OPTIONAL_EVENT_COLUMNS, ["202401", "1", "SP", "9", "<1", "F", "E", "3", "1.5"])) | {"ID_EVENTO_ATENCAO_SAUDE": "e", "VL_TOTAL_PAGO": "10,25", "setting": "hospital", "source_file": "b"}
@@ -71,3 +72,43 @@ def test_operator_scorecard(spark, events):
     network = frame(spark, [dict(CD_OPERADORA="1", CD_CNES=c) for c in ("01", "1", "1")])
     got = IN.operator_scorecard(frame(spark, [dict(zip(columns, r)) for r in complaints], columns), resolution, network, events).collect()
     assert {tuple(r) for r in got} == {("1", "M", 12, 1, None, 2, 6.0, 450, 37.5), ("2", None, None, None, None, None, None, 200, None), ("3", None, None, None, 55.5, None, None, None, None)}
+
+
+def test_event_billing(spark):
+    columns = "setting string, event_id string, informed_cents long"
+    events = spark.createDataFrame([("h", "same", 100), ("h", "same", 50), ("h", "more", 100), ("h", "bare", 7), ("h", "unknown", None), ("o", "alone", 5)], columns)
+    items = [("h", "same", "1"), ("h", "same", "0,50"), ("h", "same", "x"), ("h", "more", "1.01"), ("h", "alone", None), ("h", "unknown", "0"), ("h", None, "9")]
+    names = ["setting", "ID_EVENTO_ATENCAO_SAUDE", "VL_ITEM_EVENTO_INFORMADO"]
+    got = IN.event_billing(events, frame(spark, [dict(zip(names, r)) for r in items], names)).collect()
+    assert {tuple(r) for r in got} == {
+        ("h", "same", 150, 3, 150, "equal"), ("h", "more", 100, 1, 101, "differs"), ("h", "bare", 7, 0, None, "no_items"),
+        ("h", "alone", None, 1, 0, "no_event"), ("h", "unknown", None, 1, 0, "differs"), ("o", "alone", 5, 0, None, "no_items"),
+    }
+
+
+def test_procedure_spending(spark):
+    names = ["CD_TABELA_REFERENCIA", "CD_PROCEDIMENTO", "VL_ITEM_PAGO_FORNECEDOR"]
+    items = [("22", "01", "1,5"), ("22", "01", "1,5"), ("22", "1", "3"), ("20", "01", "x"), ("20", "01", None), ("22", "A1", "9"), (None, "01", "9")]
+    terms = [("TUSS_p.csv", "01", "old", "2020-01-01"), ("TUSS_p.csv", "01", "b", "2021-01-01"), ("TUSS_p.csv", "01", "a", "2021-01-01"), ("TUSS_q.csv", "1", "other table", None), ("TUSS_m.csv", "01", "undated", None)]
+    fields = ["file_name", "CODIGO_TERMO", "TERMO", "DT_INICIO_VIGENCIA"]
+    tables = frame(spark, [{"TABELA": "22", "NOME": "p"}, {"TABELA": "22", "NOME": "p"}, {"TABELA": "20", "NOME": "m"}])
+    got = IN.procedure_spending(frame(spark, [dict(zip(names, r)) for r in items], names), frame(spark, [dict(zip(fields, r)) for r in terms], fields), tables)
+    assert {tuple(r) for r in got.collect()} == {("22", "01", "a", 2, 300, 1), ("22", "1", None, 1, 300, 1), ("20", "01", "undated", 2, 0, 3)}
+
+
+def test_beneficiary_history_of_an_overwritten_file(spark, scratch):
+    # Made-up downloads of one file: the last good one corrects February and drops operator 2 from it.
+    head = "registro_ans;COBERTURA;COMPETENCIA;QTD_BENEFICIARIOS;QTD_RECLAMACOES\n"
+    bodies = [
+        (1, 1, "1;m;202401;10;1\n1;m;202401;10;1\n1;m;202401;5;x\n2;m;202401;7;0\n1;m;202402;99;9\n2;m;202402;8;0\n", 200),
+        (2, 2, "1;m;202402;20;2\n;m;202402;1;1\n1;m;202413;1;1\n1;m;202404;30;3\n", 200),
+        (3, 3, "1;m;202401;0;0\n", 500),
+    ]
+    url, day = "https://a.example/I.csv", lambda d: dt.datetime(2024, 5, d)
+    log = [(i, url, day(d), day(d), status, "text/csv", None, (head + body).encode()) for i, d, body, status in bodies]
+    schema = "fetch_id long, file_url string, fetched_at timestamp_ntz, logged_at timestamp_ntz, status int, content_type string, declared_length long, body binary"
+    expected = {("1", "m", JAN, 15, 1, None), ("2", "m", JAN, 7, 0, None), ("1", "m", FEB, 20, 2, 5), ("1", "m", dt.date(2024, 4, 1), 30, 3, None)}
+    urls = spark.createDataFrame([(url,)], "url string")
+    for n, rows in enumerate((log, [*log[::-1], log[0]])):
+        versions = file_versions(spark, urls, spark.createDataFrame(rows, schema), f"{scratch}/{n}", ["REGISTRO_ANS", "COMPETENCIA"], ["COBERTURA", "QTD_BENEFICIARIOS", "QTD_RECLAMACOES"])
+        assert {tuple(r) for r in IN.beneficiary_history(versions).collect()} == expected

@@ -18,3 +18,11 @@ def test_csv_row_path_is_jvm_only(spark, scratch):
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
     assert res.table("LAYOUT").count() == 10
+
+
+def test_scans_take_the_file_key_without_a_pattern(spark, scratch):
+    """A pattern run over the path of every row takes longer than reading the row."""
+    path = stage(scratch, "a", "a_GRP.csv", b"a;b\n1;x\n")
+    res = MG.merge_files(spark, manifest_rows(spark, [(path, "a_GRP.csv", "https://example.test/a_GRP.csv", "a_GRP.csv", None)]))
+    plan = res.parts[0].df._jdf.queryExecution().optimizedPlan().toString()
+    assert "_metadata" in plan and "regexp" not in plan

@@ -1,7 +1,11 @@
 """Plan shape of the CSV row path: one scan per layout, no Python, no shuffle of data rows."""
 
 from helpers import manifest_rows, stage
+from pyspark.sql import functions as F
+
 from tabulon.operators import merge as MG
+from tabulon.operators.sniff import sniff_files
+from tabulon.sources import manifest as M
 
 
 def test_csv_row_path_is_jvm_only(spark, scratch):
@@ -26,3 +30,10 @@ def test_scans_take_the_file_key_without_a_pattern(spark, scratch):
     res = MG.merge_files(spark, manifest_rows(spark, [(path, "a_GRP.csv", "https://example.test/a_GRP.csv", "a_GRP.csv", None)]))
     plan = res.parts[0].df._jdf.queryExecution().optimizedPlan().toString()
     assert "_metadata" in plan and "regexp" not in plan
+
+
+def test_files_of_one_partition_are_opened_by_many_tasks(spark, scratch):
+    rows = [(stage(scratch, str(i), "a.csv", b"a,b\n1,2\n"),) for i in range(40)]
+    files = spark.createDataFrame(rows, "staged_path string").coalesce(1)
+    for opened in (M.with_presence(files), sniff_files(files)):
+        assert opened.count() == 40 and opened.select(F.spark_partition_id()).distinct().count() > 1

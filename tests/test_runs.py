@@ -94,3 +94,11 @@ def test_merge_of_a_saved_manifest_reports_lost_files(spark, scratch, tables):
 def test_nothing_staged(spark, scratch, tables):
     with pytest.raises(M.ManifestError, match="nothing was staged"):
         runs.run_source(spark, ROOT + "gone_GRP.csv", *tables, scratch)
+
+
+def test_a_shared_output_changes_alone(spark, scratch):
+    rows = spark.createDataFrame([("1",), ("2",)], "a string")
+    S.write_table(rows, f"{scratch}/one")
+    S.share_outputs(spark.createDataFrame([(f"{scratch}/one", f"{scratch}/two")], "path string, shared_as string")).collect()
+    S.write_table(rows, f"{scratch}/two", mode=S.APPEND)
+    assert [S.read_output(spark, f"{scratch}/{name}").count() for name in ("one", "two")] == [2, 4]

@@ -9,7 +9,8 @@ from helpers import zip_bytes
 from pyspark.sql import functions as F
 
 from tabulon.operators import archives
-from tabulon.plans import runs
+from tabulon.plans import jobs_runs, runs
+from tabulon.plans.workspace import workspace
 from tabulon.sources import manifest as M
 from tabulon.sources import sinks as S
 from tabulon.sources.journal import Journal
@@ -96,6 +97,27 @@ def test_nothing_staged(spark, scratch, tables):
         runs.run_source(spark, ROOT + "gone_GRP.csv", *tables, scratch)
 
 
+def test_requests_that_ask_for_the_same_are_merged_once(spark, scratch, tables, monkeypatch):
+    at = dt.datetime(2024, 1, 1)
+    tables[0].write.parquet(f"{scratch}/listing_pages.parquet")
+    tables[1].write.parquet(f"{scratch}/remote_files.parquet")
+    spark.createDataFrame([(1, "ONE", ROOT, "dados", at.date())], "source_id long, dataset string, url string, role string, registered_at date").write.parquet(f"{scratch}/source_catalog.parquet")
+    options = [(None, None), ("csv", "append"), ("csv", "overwrite"), ("parquet", None)]
+    rows = [(i, ROOT, None, True, False, fmt, mode, None, None) for i, (fmt, mode) in enumerate(options, 1)]
+    schema = "run_id long, source_url string, run_name string, merge boolean, return_unified boolean, output_format string, write_mode string, max_zip_depth int, resumes_run_id long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/run_requests.parquet")
+    merged, merge_saved = [], runs.merge_saved
+    monkeypatch.setattr(runs, "merge_saved", lambda *args, **kw: merged.append(kw["fmt"]) or merge_saved(*args, **kw))
+    found = jobs_runs.ingest_and_merge(spark, scratch).collect()
+    assert sorted(merged) == ["csv", "parquet"]
+    files = {("GRP", "a_GRP.csv", 2, 2), ("GRP", "b_GRP.csv", 1, 3), ("DET", "c_DET.zip::t.csv", 1, 2)}
+    assert {tuple(r) for r in found} == {(run, *file) for run in (1, 2, 3, 4) for file in files} and len(found) == 12
+    folder = f"{workspace(spark, scratch).root}/outputs"
+    (folder,) = [f"{folder}/{name}" for name in os.listdir(folder) if name.startswith("runs-")]
+    outputs = [sorted(map(str, S.read_output(spark, f"{folder}/run-{run}/GRP").collect())) for run in (1, 2, 3)]
+    assert len(outputs[0]) == 3 and outputs[0] == outputs[1] == outputs[2]
+
+
 def test_a_shared_output_changes_alone(spark, scratch):
     rows = spark.createDataFrame([("1",), ("2",)], "a string")
     S.write_table(rows, f"{scratch}/one")

@@ -3,6 +3,7 @@
 from helpers import manifest_rows, stage
 from pyspark.sql import functions as F
 
+from tabulon.operators import inference as I
 from tabulon.operators import merge as MG
 from tabulon.operators.sniff import sniff_files
 from tabulon.sources import manifest as M
@@ -37,3 +38,15 @@ def test_files_of_one_partition_are_opened_by_many_tasks(spark, scratch):
     files = spark.createDataFrame(rows, "staged_path string").coalesce(1)
     for opened in (M.with_presence(files), sniff_files(files)):
         assert opened.count() == 40 and opened.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_layouts_share_the_expressions_that_count_types(spark, scratch, monkeypatch):
+    """Making them for every column of every layout takes longer than reading small files."""
+    made, cell_counters = [], I.cell_counters
+    monkeypatch.setattr(I, "cell_counters", lambda value: made.append(value) or cell_counters(value))
+    files = {"a_GRP.csv": b"a;b\n1;x\n", "b_GRP.csv": b"b;c\ny;2\n", "c_OTHER.csv": b"d,e,f\n1,2.5,true\n"}
+    rows = [(stage(scratch, name, name, data), name, f"https://example.test/{name}", name, None) for name, data in files.items()]
+    res = MG.merge_files(spark, manifest_rows(spark, rows))
+    assert len(made) == 3
+    assert res.group_columns == {"GRP": [("a", "a", "bigint"), ("b", "b", "string"), ("c", "c", "bigint")], "OTHER": [("d", "d", "bigint"), ("e", "e", "double"), ("f", "f", "boolean")]}
+    assert sorted(map(tuple, res.table("GRP").collect()), key=str) == [(1, "x", None, "a_GRP.csv", "GRP"), (None, "y", 2, "b_GRP.csv", "GRP")]

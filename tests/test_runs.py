@@ -9,7 +9,7 @@ from helpers import zip_bytes
 from pyspark.sql import functions as F
 
 from tabulon.operators import archives
-from tabulon.plans import jobs_runs, runs
+from tabulon.plans import ingest, jobs_runs, jobs_sources, runs
 from tabulon.plans.workspace import workspace
 from tabulon.sources import manifest as M
 from tabulon.sources import sinks as S
@@ -124,3 +124,26 @@ def test_a_shared_output_changes_alone(spark, scratch):
     S.share_outputs(spark.createDataFrame([(f"{scratch}/one", f"{scratch}/two")], "path string, shared_as string")).collect()
     S.write_table(rows, f"{scratch}/two", mode=S.APPEND)
     assert [S.read_output(spark, f"{scratch}/{name}").count() for name in ("one", "two")] == [2, 4]
+
+
+def control_tables(folder, spark, pages, log, requests):
+    """Write the control tables of a catalog with one source and of requests (run_id, source_url, max_zip_depth)."""
+    source = [(1, "ONE", ROOT, "dados", dt.date(2024, 1, 1))]
+    frames = {
+        "listing_pages": pages, "remote_files": log,
+        "source_catalog": spark.createDataFrame(source, "source_id long, dataset string, url string, role string, registered_at date"),
+        "run_requests": spark.createDataFrame(requests, "run_id long, source_url string, max_zip_depth int").selectExpr(
+            "*", "'r' AS run_name", "true AS merge", "false AS return_unified", "'csv' AS output_format", "'overwrite' AS write_mode", "CAST(NULL AS LONG) AS resumes_run_id"
+        ),
+    }
+    for name, frame in frames.items():
+        frame.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_links_are_found_without_fetching_a_file(spark, scratch, tables, monkeypatch):
+    def fetch_files(*_, **__):
+        raise AssertionError("a file was fetched")
+
+    control_tables(scratch, spark, *tables, [(1, ROOT, None)])
+    monkeypatch.setattr(ingest, "fetch_files", fetch_files)
+    assert {r.relative_path for r in jobs_sources.scope_links(spark, scratch).collect()} == {*FILES, "gone_GRP.csv"}

@@ -140,6 +140,23 @@ def control_tables(folder, spark, pages, log, requests):
         frame.write.parquet(f"{folder}/{name}.parquet")
 
 
+def test_a_depth_beyond_the_deepest_archive_makes_no_other_merge(spark, scratch, tables, monkeypatch):
+    pages, log = tables
+    nested, at = "https://data.example.test/n_NEST.zip", dt.datetime(2024, 1, 1)
+    body = zip_bytes({"top.csv": b"a,b\n1,2\n", "more.csv": b"a,b\n3,4\n", "inner.zip": zip_bytes({"deep.csv": b"a,b\n5,6\n"})})
+    log = log.union(spark.createDataFrame([(9, nested, at, at, 200, "", None, bytearray(body))], log.schema))
+    control_tables(scratch, spark, pages, log, [(1, ROOT, None), (2, ROOT, 0), (3, ROOT, 7), (4, nested, None), (5, nested, 0), (6, nested, 1)])
+    merged, merge_saved = [], runs.merge_saved
+    monkeypatch.setattr(runs, "merge_saved", lambda *args, **kw: merged.append(kw["out_dir"].rpartition("-")[2]) or merge_saved(*args, **kw))
+    found = {}
+    for r in jobs_runs.ingest_and_merge(spark, scratch).collect():
+        found.setdefault(r.run_id, set()).add(r.source_file)
+    assert sorted(merged) == ["1", "4", "5"]
+    plain, top = {"a_GRP.csv", "b_GRP.csv", "c_DET.zip::t.csv"}, {"n_NEST.zip::top.csv", "n_NEST.zip::more.csv"}
+    whole = top | {"n_NEST.zip::inner.zip::deep.csv"}
+    assert found == {1: plain, 2: plain, 3: plain, 4: whole, 5: top, 6: whole}
+
+
 def test_links_are_found_without_fetching_a_file(spark, scratch, tables, monkeypatch):
     def fetch_files(*_, **__):
         raise AssertionError("a file was fetched")

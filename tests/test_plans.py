@@ -50,3 +50,10 @@ def test_layouts_share_the_expressions_that_count_types(spark, scratch, monkeypa
     assert len(made) == 3
     assert res.group_columns == {"GRP": [("a", "a", "bigint"), ("b", "b", "string"), ("c", "c", "bigint")], "OTHER": [("d", "d", "bigint"), ("e", "e", "double"), ("f", "f", "boolean")]}
     assert sorted(map(tuple, res.table("GRP").collect()), key=str) == [(1, "x", None, "a_GRP.csv", "GRP"), (None, "y", 2, "b_GRP.csv", "GRP")]
+
+
+def test_rows_are_numbered_and_sorted_without_parsing_files_again(spark, scratch):
+    rows = [(stage(scratch, name, name, b"a,b\n1,x\n2,y\n"), name, name, name, None) for name in ("a_GRP.csv", "b_GRP.csv")]
+    ordered = MG.order_by_source(MG.merge_files(spark, manifest_rows(spark, rows)))
+    assert "FileScan csv" not in ordered._jdf.queryExecution().executedPlan().toString()
+    assert [(r.source_file, r.row_seq, r.a, r.b) for r in ordered.collect()] == [("a_GRP.csv", 1, "1", "x"), ("a_GRP.csv", 2, "2", "y"), ("b_GRP.csv", 1, "1", "x"), ("b_GRP.csv", 2, "2", "y")]

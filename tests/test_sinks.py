@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.plans.jobs_merge import misplaced_cells
 from tabulon.sources import sinks as S
 
 
@@ -50,3 +51,16 @@ def test_named_write_happens_once(spark, scratch):
         assert S.write_table(row, scratch + "/G", mode=S.APPEND, name="run 1") == {"": 1}
     S.write_table(row, scratch + "/G", mode=S.APPEND, name="run 2")
     assert S.read_output(spark, scratch + "/G").count() == 2
+
+
+def test_misplaced_cells_are_counted_by_file_and_column(spark):
+    names = "source_file string, a string, `b.c` string"
+    first = spark.createDataFrame([("f", "1", "x"), ("f", "1", None), ("g", "2", "y"), (None, "3", "z")], names)
+    second = spark.createDataFrame([("f", "w")], "source_file string, D string")
+    rows = [("f", "1", "x", None), ("f", "1", None, None), ("g", "2", "y", None), (None, "3", "z", None), ("f", None, None, "w")]
+    written = lambda rows: spark.createDataFrame(rows, f"{names}, D string")
+    assert misplaced_cells(written(rows[::-1]), [first, second]) == 0
+    # Two cells that changed places, and one under the name of another column.
+    assert misplaced_cells(written([*rows[:2], ("g", "y", "2", None), rows[3], ("f", "w", None, None)]), [first, second]) == 3
+    # A repeated row has one cell more in each of its columns than there were.
+    assert misplaced_cells(written([*rows, rows[0]]), [first, second]) == 2

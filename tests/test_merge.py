@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from helpers import manifest_rows, stage
 from tabulon.operators import merge as MG
 from tabulon.operators.inference import file_column_counters
+from tabulon.plans import jobs_merge
 
 
 def build(spark, scratch):
@@ -93,3 +94,12 @@ def test_types_are_counted_without_a_row_per_cell(spark):
     counted = file_column_counters(rows, ["A.b", "c"], "k")
     assert {tuple(r) for r in counted.collect()} == {("f", "a.b", 2, 2, 2, 2, 0), ("f", "c", 2, 1, 0, 0, 0), ("g", "a.b", 1, 1, 0, 1, 0), ("g", "c", 1, 1, 0, 0, 1)}
     assert "Generate" not in counted._jdf.queryExecution().toString()
+
+
+def test_tagged_rows_are_counted_in_one_pass(spark, scratch, monkeypatch):
+    files = {"a_GRP.csv": b"a,b\n1,x\n2,y\n", "b_GRP.csv": b"a,b\n"}
+    res = MG.merge_files(spark, manifest_rows(spark, [(stage(scratch, n, n, data), n, n, n, None) for n, data in files.items()]))
+    monkeypatch.setattr(jobs_merge, "_served", lambda *_: res)
+    tagged = jobs_merge.add_provenance(spark, scratch)
+    assert "FileScan csv" not in tagged._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in tagged.collect()} == {("a_GRP.csv", "a_GRP.csv", "GRP", 2, 2), ("b_GRP.csv", "b_GRP.csv", "GRP", 0, 0)}

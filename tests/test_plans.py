@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tabulon.operators import inference as I
 from tabulon.operators import merge as MG
 from tabulon.operators.sniff import sniff_files
+from tabulon.plans.jobs_indicators import text_rows
 from tabulon.sources import manifest as M
+from tabulon.sources import readers as R
 
 
 def test_csv_row_path_is_jvm_only(spark, scratch):
@@ -57,3 +59,17 @@ def test_rows_are_numbered_and_sorted_without_parsing_files_again(spark, scratch
     ordered = MG.order_by_source(MG.merge_files(spark, manifest_rows(spark, rows)))
     assert "FileScan csv" not in ordered._jdf.queryExecution().executedPlan().toString()
     assert [(r.source_file, r.row_seq, r.a, r.b) for r in ordered.collect()] == [("a_GRP.csv", 1, "1", "x"), ("a_GRP.csv", 2, "2", "y"), ("b_GRP.csv", 1, "1", "x"), ("b_GRP.csv", 2, "2", "y")]
+
+
+def test_rows_of_datasets_are_not_shuffled_to_find_their_file(spark, scratch):
+    path = stage(scratch, "a", "a_GRP.csv", b"a;b\n1; x\n2;\n")
+    merged = MG.merge_files(spark, manifest_rows(spark, [(path, "a_GRP.csv", "https://example.test/a_GRP.csv", "a_GRP.csv", None)]))
+    files = merged.read_files().select("source_file", F.col("file_key").alias(R.FILE_KEY))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too many to be joined this way unasked
+    try:
+        rows = text_rows(merged, files, ["A"], ["B", "C"]).drop("content")
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in rows.select("A", "B", "C", "source_file").collect()} == {("1", "x", None, "a_GRP.csv"), ("2", None, None, "a_GRP.csv")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

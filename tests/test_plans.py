@@ -61,6 +61,18 @@ def test_rows_are_numbered_and_sorted_without_parsing_files_again(spark, scratch
     assert [(r.source_file, r.row_seq, r.a, r.b) for r in ordered.collect()] == [("a_GRP.csv", 1, "1", "x"), ("a_GRP.csv", 2, "2", "y"), ("b_GRP.csv", 1, "1", "x"), ("b_GRP.csv", 2, "2", "y")]
 
 
+def test_one_task_looks_up_many_files(spark, scratch):
+    """A task for every file sends more to the driver than the rows that queries return."""
+    n = 4 * spark.sparkContext.defaultParallelism + 40
+    paths = [stage(scratch, str(i), "a.csv", b"a,b\n1,2\n") for i in range(n)]
+    spark.sparkContext.setJobGroup("look-up", "")
+    R.read_csv_layout(spark, paths, "UTF-8", ",", ["a", "b"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) < n
+
+
 def test_rows_of_datasets_are_not_shuffled_to_find_their_file(spark, scratch):
     path = stage(scratch, "a", "a_GRP.csv", b"a;b\n1; x\n2;\n")
     merged = MG.merge_files(spark, manifest_rows(spark, [(path, "a_GRP.csv", "https://example.test/a_GRP.csv", "a_GRP.csv", None)]))
